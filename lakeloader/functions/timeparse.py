@@ -54,7 +54,7 @@ def shift_zone(wall: str | Column, from_zone: str, to_zone: str) -> Column:
 
 def instant_text(instant: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """An instant written as UTC wall-clock text."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), _col(instant)), pattern)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _col(instant)), pattern)
 
 
 def file_time(file_name: str | Column, regex: str = r"_(\d{14})", pattern: str = "yyyyMMddHHmmss") -> Column:
@@ -73,4 +73,9 @@ def year_month_of(instant: datetime) -> int:
 
 def utc_date(instant: str | Column) -> Column:
     """Calendar date of an instant in UTC."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), _col(instant)))
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(instant)))
+
+
+def utc_wall(instant: str | Column) -> Column:
+    """An instant as zone-less UTC wall time."""
+    return F.convert_timezone(None, F.lit("UTC"), _col(instant))

@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,28 +269,28 @@ def apply_batch(
 
 
 def _replay_partition(
-    key: list[str], order: list[str], state: list[str], batch: str
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    key: list[str], state: list[str], batch: str
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per-partition replay scan; rows arrive sorted by key, order, batch."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key = None
         last_same: dict = {}
         frontier_b: list = []
         frontier_v: list = []
         pos = 0
-        for pdf in frames:
-            if pdf.empty:
+        for rb in batches:
+            if rb.num_rows == 0:
                 continue
-            keys = list(zip(*[pdf[k].tolist() for k in key]))
-            states = list(zip(*[pdf[s].tolist() for s in state]))
-            batches = pdf[batch].tolist()
-            keep = [True] * len(pdf)
-            for i in range(len(pdf)):
+            keys = list(zip(*[rb.column(k).to_pylist() for k in key]))
+            states = list(zip(*[rb.column(s).to_pylist() for s in state]))
+            bs = rb.column(batch).to_pylist()
+            keep = [True] * rb.num_rows
+            for i in range(rb.num_rows):
                 k = keys[i]
                 if k != cur_key:
                     cur_key, last_same, frontier_b, frontier_v = k, {}, [], []
-                b, st = batches[i], states[i]
+                b, st = bs[i], states[i]
                 pos += 1
                 same = last_same.get(b)
                 j = bisect.bisect_left(frontier_b, b) - 1
@@ -305,7 +305,7 @@ def _replay_partition(
                     frontier_v.pop()
                 frontier_b.append(b)
                 frontier_v.append((pos, st))
-            yield pdf[keep]
+            yield rb.filter(pa.array(keep))
 
     return run
 
@@ -323,5 +323,5 @@ def replay_batches(staged: DataFrame, spec: HistorySpec, batch: str, *, partitio
     key = list(spec.key)
     n = partitions or staged.sparkSession.sparkContext.defaultParallelism
     ordered = staged.repartition(n, *key).sortWithinPartitions(*key, *spec.order, batch)
-    fn = _replay_partition(key, spec.order, list(spec.state), batch)
-    return ordered.mapInPandas(fn, schema=ordered.schema)
+    fn = _replay_partition(key, list(spec.state), batch)
+    return ordered.mapInArrow(fn, schema=ordered.schema)
