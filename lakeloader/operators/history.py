@@ -92,18 +92,20 @@ def neighbours(
     keys, order, fields = list(keys), list(order), list(fields)
     val = F.struct(*[F.col(c).alias(c) for c in fields])
     part = "_nb_part"
-    d = df.withColumn(part, split if split is not None else F.lit(0))
+    base = df.withColumn(part, split if split is not None else F.lit(0))
     w = Window.partitionBy(*keys, part).orderBy(*order)
     add = {}
     if prev:
         add[prev] = F.lag(val).over(w)
     if nxt:
         add[nxt] = F.lead(val).over(w)
-    d = d.withColumns(add)
+    d = base.withColumns(add)
     if split is None:
         return d.drop(part)
+    # First and last row of every (key, bucket), aggregated from the same
+    # shuffle the window reads; then each bucket learns its neighbours' edges.
     ordkey = F.struct(*[F.col(c) for c in order])
-    summary = d.groupBy(*keys, part).agg(
+    summary = base.groupBy(*keys, part).agg(
         F.max_by(val, ordkey).alias("_nb_last"), F.min_by(val, ordkey).alias("_nb_first")
     )
     ws = Window.partitionBy(*keys).orderBy(part)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloader.contract import DETERMINISTIC, RANDOMIZED, ColumnSpec, FileSpec, RunContext, TableContract
+from lakeloader.functions.calendar import date_spine
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, Principal, classified_view, decrypt_view, encrypt
 from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone
@@ -379,7 +380,7 @@ def live_per_day(history: DataFrame, first: str, last: str) -> DataFrame:
         spans.select(F.date_add("_to", 1).alias("day"), F.lit(-1).alias("d"))
     )
     per_day = deltas.groupBy("day").agg(F.sum("d").alias("d"))
-    spine = history.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
+    spine = date_spine(history.sparkSession, first, last, "day")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     out = spine.join(per_day, "day", "left").withColumn(
         "live_members", F.coalesce(F.sum(F.coalesce("d", F.lit(0))).over(w), F.lit(0)).cast("bigint")

@@ -19,6 +19,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="lakeloader-tests-")
     session = (
         SparkSession.builder.master("local[4]")
