@@ -235,18 +235,22 @@ def snapshot_history(rows: DataFrame, run: RunContext = RUN) -> DataFrame:
     r = rows.join(idx, "source_timestamp")
     w = Window.partitionBy("id").orderBy("k")
     r = r.withColumns({"_pk": F.lag("k").over(w), "_ph": F.lag("row_hash").over(w), "_nk": F.lead("k").over(w)})
+    r = r.withColumn(
+        "_start", F.col("_pk").isNull() | (F.col("_pk") < F.col("k") - 1) | (F.col("_ph") != F.col("row_hash"))
+    )
+    # The file of the version a row belongs to: that of the latest start so far.
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    r = r.withColumn("_vfile", F.last(F.when(F.col("_start"), F.col("source_file_name")), ignorenulls=True).over(upto))
     last_k = idx.select(F.max("k")).scalar()
-    starts = r.filter(
-        F.col("_pk").isNull() | (F.col("_pk") < F.col("k") - 1) | (F.col("_ph") != F.col("row_hash"))
-    ).withColumn("is_delete", F.lit(False))
+    starts = r.filter(F.col("_start")).withColumn("is_delete", F.lit(False))
     ends = (
         r.filter((F.col("_nk").isNull() | (F.col("_nk") > F.col("k") + 1)) & (F.col("k") < last_k))
-        .withColumn("k", F.col("k") + 1)
+        .withColumns({"k": F.col("k") + 1, "source_file_name": F.col("_vfile")})
         .drop("source_timestamp")
         .join(idx, "k")
         .withColumn("is_delete", F.lit(True))
     )
-    versions = starts.unionByName(ends).drop("_pk", "_ph", "_nk", "k")
+    versions = starts.unionByName(ends).drop("_pk", "_ph", "_nk", "k", "_start", "_vfile")
     versions = versions.withColumns(
         {"effective_dttm": utc_wall("source_timestamp"), "year_month": F.lit(run.year_month)}
     )
