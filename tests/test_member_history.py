@@ -26,3 +26,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
+
+
+BRUTE = [
+    (members.rebuild_silver_members, "rebuild"),
+    (members.silver_delta_members, "delta"),
+    (members.silver_cdc_refresh_members, "refresh"),
+    (members.silver_insert_members, "insert"),
+]
+
+
+@pytest.mark.parametrize("job,name", BRUTE, ids=[b[1] for b in BRUTE])
+def test_matches_brute_force(spark, sf, job, name):
+    from . import member_brute_force as bf
+
+    expected = sorted(getattr(bf, name)(bf.read(sf)))
+    got = sorted(tuple(r) for r in job(spark, sf).collect())
+    assert len(got) == len(expected)
+    assert got == expected
