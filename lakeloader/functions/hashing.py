@@ -38,3 +38,8 @@ def key_hash(cols: Sequence[str | Column]) -> Column:
 def row_hash(cols: Sequence[str | Column]) -> Column:
     """``Row_Hash``: digest of the change-tracked columns, in contract order."""
     return digest(cols)
+
+
+def integration_keys(df, keys: dict[str, list[str]]):
+    """Add named digests; each equals the ``Pk_Hash`` of a table keyed on the same values."""
+    return df.withColumns({name: key_hash(cols) for name, cols in keys.items()})

@@ -155,3 +155,24 @@ def row_filter(
         return df
     who = F.current_user() if reader is None else (F.lit(reader) if isinstance(reader, str) else reader)
     return df.filter((F.col(owner_col) == who) | who.isin(list(admins)))
+
+
+def transform_encrypted(col: str, key: bytes, kind: str, fn) -> Column:
+    """Decrypt a protected column, apply ``fn`` to the plaintext, encrypt again."""
+    return encrypt(fn(decrypt(col, key, kind)), key, kind)
+
+
+def publish_views(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    kinds: dict[str, str],
+    key: bytes,
+    reader: Principal,
+    typed: dict | None = None,
+) -> tuple[str, str]:
+    """Publish a pass-through view ``<name>`` and a decrypting view
+    ``<name>_decrypted`` for ``reader`` as session views."""
+    df.createOrReplaceTempView(name)
+    decrypt_view(df, kinds, key, reader, typed=typed).createOrReplaceTempView(f"{name}_decrypted")
+    return name, f"{name}_decrypted"

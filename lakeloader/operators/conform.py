@@ -95,3 +95,32 @@ def null_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def as_run_time(value: datetime) -> Column:
     return F.lit(value).cast("timestamp")
+
+
+def select_latest_batch(bronze: DataFrame, month_col: str = "year_month", run_col: str = "process_start_timestamp") -> DataFrame:
+    """Rows of the latest run in the latest ingestion month (truncate loads).
+    Both predicates are stated so the month prunes partitions."""
+    month = bronze.select(F.max(month_col)).scalar()
+    last = bronze.filter(F.col(month_col) == month).select(F.max(run_col)).scalar()
+    return bronze.filter((F.col(month_col) == month) & (F.col(run_col) == last))
+
+
+def select_snapshot(bronze: DataFrame, ts: datetime, ts_col: str = "source_timestamp") -> DataFrame:
+    """Rows of one extract (full-snapshot loads)."""
+    return bronze.filter(F.col(ts_col) == F.lit(ts).cast("timestamp"))
+
+
+def select_incremental(bronze: DataFrame, since: datetime, month_col: str = "year_month",
+                       run_col: str = "process_start_timestamp") -> DataFrame:
+    """Rows ingested strictly after the previous run; the month predicate lets
+    partitions before that run's month be skipped."""
+    from lakeloader.functions.timeparse import year_month_of
+
+    return bronze.filter((F.col(month_col) >= F.lit(year_month_of(since))) & (F.col(run_col) > F.lit(since).cast("timestamp")))
+
+
+def split_refresh(staged: DataFrame, op_col: str = "op") -> tuple[DataFrame, DataFrame]:
+    """(ordinary rows, refresh rows): refresh rows have the operation exactly R.
+    Split before deduplication so a refresh row never competes with a change."""
+    is_refresh = F.col(op_col).eqNullSafe(F.lit("R"))
+    return staged.filter(~is_refresh), staged.filter(is_refresh)

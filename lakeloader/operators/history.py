@@ -327,3 +327,22 @@ def replay_batches(staged: DataFrame, spec: HistorySpec, batch: str, *, partitio
     ordered = staged.repartition(n, *key).sortWithinPartitions(*key, *spec.order, batch)
     fn = _replay_partition(key, list(spec.state), batch)
     return ordered.mapInArrow(fn, schema=ordered.schema)
+
+
+def drop_current_duplicates(stored: DataFrame, staged: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The original no-op rule: drop staged rows equal in state to their key's
+    *current* stored version (only when both or neither are deletes). The
+    timeline rule of :func:`apply_batch` agrees with it whenever batches
+    arrive in order with one row per key."""
+    cur = stored.filter("is_current").select(*spec.key, *spec.state)
+    return staged.join(cur, [*spec.key, *spec.state], "left_anti")
+
+
+def high_water_mark(df: DataFrame, col: str) -> Column:
+    """Latest value of ``col`` (process time or effective time) as a scalar."""
+    return df.select(F.max(col)).scalar()
+
+
+def live_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys whose current version is not a delete."""
+    return history.filter(F.col("is_current") & ~F.coalesce(F.col("is_delete"), F.lit(False))).select(*keys).distinct()

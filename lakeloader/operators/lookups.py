@@ -69,3 +69,13 @@ def lookup_misses(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def sample_keys(table: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` smallest valid keys, shown next to a miss report."""
     return table.select(key).filter(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
+
+
+def read_lookup(spark, uri: str, keys: Sequence[str]) -> DataFrame:
+    """A lookup file with a header, every column as text; fails when a key
+    column is missing."""
+    df = spark.read.option("header", True).option("inferSchema", False).csv(uri)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"lookup {uri} lacks key column(s) {missing}")
+    return df

@@ -19,7 +19,7 @@ from lakeloader.functions.calendar import date_spine
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, Principal, classified_view, decrypt_view, encrypt
 from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone
-from lakeloader.operators.conform import is_delete, record_type, with_lineage
+from lakeloader.operators.conform import is_delete, record_type, split_refresh, with_lineage
 from lakeloader.operators.history import (
     BY_ARRIVAL,
     FIRST_IS_INSERT,
@@ -268,10 +268,9 @@ def apply_refresh(history: DataFrame, refresh: DataFrame, spec: HistorySpec = SP
 def silver_cdc_refresh_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordinary change rows as delete-aware history, then the refresh (op R)
     rows as a full snapshot. The two sets are split before deduplication."""
-    raw = read_changes(spark, source_dir)
-    refresh_flag = F.col("op").eqNullSafe(F.lit("R"))
-    base = load_all(stage_members(raw.filter(~refresh_flag)), SPEC, LAST_IS_INSERT)
-    refresh = stage_members(raw.filter(refresh_flag))
+    ordinary, refresh_rows = split_refresh(read_changes(spark, source_dir))
+    base = load_all(stage_members(ordinary), SPEC, LAST_IS_INSERT)
+    refresh = stage_members(refresh_rows)
     return apply_refresh(base, refresh).select(*SILVER_COLUMNS)
 
 
