@@ -145,6 +145,12 @@ def unusable_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def unusable_member_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change rows that staging leaves out, with the reason."""
+    out = unusable_rows(read_changes(spark, source_dir))
+    return out.select("change_seq", "member_id", "op", "changed_at", "file_name", "landed_at", "reason")
+
+
 def stage_members(
     raw: DataFrame,
     *,

@@ -110,7 +110,7 @@ def restore_lookup_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def unreadable_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+def unreadable_feed_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chosen archives that could not be unpacked, with the error."""
     listing = _read(spark, source_dir, "feed_archives")
     return expand_archives(latest_archives(listing)).filter(F.col("error").isNotNull()).select(
