@@ -19,12 +19,13 @@ from lakeloader.functions.calendar import date_spine
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, Principal, classified_view, decrypt_view, encrypt
 from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone
-from lakeloader.operators.conform import is_delete, record_type, split_refresh, with_lineage
+from lakeloader.operators.conform import is_delete, record_type, require_not_null, split_refresh, with_lineage
 from lakeloader.operators.history import (
     BY_ARRIVAL,
     FIRST_IS_INSERT,
     LAST_IS_INSERT,
     HistorySpec,
+    Stamp,
     apply_batch,
     close_intervals,
     collapse_repeats,
@@ -74,6 +75,9 @@ GOLD_MEMBER = TableContract(
 GOLD_INTEGRATION_KEYS = {"plan_key": ["plan_code"]}
 
 RUN = RunContext("member-load", datetime(2024, 7, 5, tzinfo=timezone.utc), "member")
+STAMP = Stamp(RUN.run_id, RUN.started_at)
+#: The second run of a two-batch load.
+LATER = Stamp(RUN.run_id + "-2", RUN.started_at)
 SPLIT_DATE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 AS_OF = datetime(2024, 4, 15)
 SPEC = HistorySpec(key=("member_id",))
@@ -205,10 +209,15 @@ def silver_stage_members(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def guarded(history: DataFrame) -> DataFrame:
+    """Fail the write on a version without key or effective time."""
+    return require_not_null(history, ["member_id", "effective_dttm"], "member history")
+
+
 def cdc_history(raw: DataFrame) -> DataFrame:
     """Delete-aware member history from all change rows loaded at once: deletes
     are D, a member's last version I and earlier ones U."""
-    return load_all(stage_members(raw), SPEC, LAST_IS_INSERT)
+    return guarded(load_all(stage_members(raw), SPEC, LAST_IS_INSERT, STAMP))
 
 
 def silver_cdc_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,9 +230,9 @@ def silver_delta_members(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_changes(spark, source_dir)
     first = raw.filter(F.col("landed_at") < F.lit(SPLIT_DATE).cast("timestamp"))
     second = raw.filter(F.col("landed_at") >= F.lit(SPLIT_DATE).cast("timestamp"))
-    stored = load_all(stage_members(first, deletes=False), SPEC, BY_ARRIVAL)
-    out = apply_batch(stored, stage_members(second, deletes=False), SPEC, BY_ARRIVAL)
-    return out.select(*SILVER_COLUMNS)
+    stored = load_all(stage_members(first, deletes=False), SPEC, BY_ARRIVAL, STAMP)
+    out = apply_batch(stored, stage_members(second, deletes=False), SPEC, BY_ARRIVAL, LATER)
+    return guarded(out).select(*SILVER_COLUMNS)
 
 
 def silver_insert_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,7 +304,7 @@ def replay_history(raw: DataFrame) -> DataFrame:
     ranked = raw.join(delivery_order(raw), ["file_name", "landed_at"])
     staged = stage_members(ranked, batch_col="delivery")
     kept = replay_batches(staged, SPEC, "delivery")
-    return load_all(kept.drop("delivery"), SPEC, LAST_IS_INSERT)
+    return guarded(load_all(kept.drop("delivery"), SPEC, LAST_IS_INSERT, STAMP))
 
 
 def rebuild_silver_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,7 +515,8 @@ def gold_history(raw: DataFrame, keys: KeyRing) -> DataFrame:
     """Delete-aware gold history loaded at once: repeats of the previous state
     are dropped, the first version is I, later ones U, deletes D."""
     staged = gold_stage(business_members(raw), keys)
-    return load_all(collapse_repeats(staged, SPEC), SPEC, FIRST_IS_INSERT)
+    history = load_all(collapse_repeats(staged, SPEC), SPEC, FIRST_IS_INSERT, STAMP)
+    return require_not_null(history, ["member_id", "effective_dttm", "balance"], "gold members")
 
 
 def gold_delta_members(spark: SparkSession, source_dir: str) -> DataFrame:
