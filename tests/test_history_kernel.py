@@ -161,3 +161,57 @@ def test_split_windows_equal_plain_windows(spark):
 
 def _links(d):
     return sorted(tuple(r) for r in d.select("seq", F.col("_prev.seq"), F.col("_next.seq")).collect())
+
+
+# Snapshot loads: rows are (id, snapshot day, payload, file landed on day).
+SNAP_SCHEMA = "id long, source_timestamp timestamp, row_hash string, balance decimal(12,2), changed string, source_file_name string"
+
+
+def snapshot_frames(spark, snaps, landed=None):
+    data, lines = [], []
+    for day, present in snaps.items():
+        f = f"account_{day:02d}.csv"
+        for i, payload in present.items():
+            data.append((i, DAY0 + timedelta(days=day), payload, None, payload, f))
+        lines.append((f, DAY0 + timedelta(days=(landed or {}).get(day, day), hours=1)))
+    rows = spark.createDataFrame(data, SNAP_SCHEMA)
+    return rows, spark.createDataFrame(lines, "file_name string, landed_at timestamp")
+
+
+def snapshot_shown(df, key=1):
+    got = df.filter(F.col("id") == key).orderBy("effective_dttm").collect()
+    return " ".join(
+        f"{'-' if r.record_type == 'D' else ''}{r.changed}@{(r.effective_dttm - DAY0).days}:{r.record_type}" for r in got
+    )
+
+
+SNAPSHOT_CASES = [
+    ({1: {1: "A", 2: "A"}, 2: {1: "A"}}, None, {1: "A@1:I", 2: "A@1:I -A@2:D"}),
+    ({1: {1: "A"}, 2: {1: "B"}}, None, {1: "A@1:I B@2:U"}),
+    ({1: {1: "A"}, 2: {}, 3: {1: "A"}}, None, {1: "A@1:I"}),
+    ({1: {1: "A"}, 2: {9: "Z"}, 3: {1: "A"}}, None, {1: "A@1:I -A@2:D A@3:U"}),
+    ({1: {1: "A"}, 2: {1: "B"}, 3: {1: "C"}}, {2: 4}, {1: "A@1:I B@2:U C@3:U"}),
+    ({1: {1: "A"}, 2: {1: "B"}}, {1: 3}, {1: "A@1:I B@2:U"}),
+    ({1: {1: "A"}, 2: {1: "A"}}, {1: 3}, {1: "A@1:I A@2:U"}),
+]
+
+
+@pytest.mark.parametrize("snaps,landed,expected", SNAPSHOT_CASES)
+def test_snapshot_cases(spark, snaps, landed, expected):
+    from lakeloader.plans.accounts import late_snapshot_history, snapshot_history
+
+    rows, lines = snapshot_frames(spark, snaps, landed)
+    out = late_snapshot_history(rows, lines) if landed else snapshot_history(rows)
+    for key, text in expected.items():
+        assert snapshot_shown(out, key) == text
+
+
+def test_refresh_deletes_members_it_omits(spark):
+    from lakeloader.plans.members import apply_refresh
+
+    spec = HistorySpec(key=("k",), tiebreak=("seq",), state=("row_hash", "is_delete"))
+    stored = load_all(frame(spark, rows("A@1", key=1) + rows("A@1", key=2, seq0=10)), spec, LAST_IS_INSERT)
+    refresh = frame(spark, rows("B@2", key=1, seq0=20))
+    out = apply_refresh(stored, refresh, spec)
+    assert shown(out.filter("k = 1")) == "A@1:I B@2:U"
+    assert shown(out.filter("k = 2")) == "A@1:I -A@2:D"
