@@ -79,3 +79,8 @@ def utc_date(instant: str | Column) -> Column:
 def utc_wall(instant: str | Column) -> Column:
     """An instant as zone-less UTC wall time."""
     return F.convert_timezone(None, F.lit("UTC"), _col(instant))
+
+
+def wall_literal(value: datetime) -> Column:
+    """A zone-less wall-time literal, independent of process and session zones."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

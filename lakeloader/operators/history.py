@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloader.functions.timeparse import END_OF_TIME
+from lakeloader.functions.timeparse import END_OF_TIME, wall_literal
 
 LAST_IS_INSERT = "last_is_insert"
 FIRST_IS_INSERT = "first_is_insert"
@@ -181,7 +181,7 @@ def close_intervals(
     )
     nxt_time = F.col(f"_next.{spec.time}")
     out = {
-        "expiry_dttm": F.coalesce(nxt_time - one_ms(), F.lit(END_OF_TIME).cast("timestamp_ntz")),
+        "expiry_dttm": F.coalesce(nxt_time - one_ms(), wall_literal(END_OF_TIME)),
         "is_current": F.col("_next").isNull(),
     }
     if policy is not None:

@@ -20,6 +20,7 @@ from lakeloader.contract import DETERMINISTIC, RANDOMIZED, ColumnSpec, FileSpec,
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, encrypt
 from lakeloader.functions.timeparse import (
+    wall_literal,
     END_OF_TIME,
     file_time,
     instant_text,
@@ -378,7 +379,7 @@ def stage_snapshot(bronze: DataFrame, at: datetime, run: RunContext = RUN) -> Da
             "is_delete": F.coalesce(record_type("operation") == "D", F.lit(False)),
             "row_hash": row_hash(["name", "born", "balance", "changed"]),
             "pk_hash": key_hash(["id"]),
-            "expiry_dttm": F.lit(END_OF_TIME).cast("timestamp_ntz"),
+            "expiry_dttm": wall_literal(END_OF_TIME),
             "is_current": F.lit(True),
             "year_month": F.lit(run.year_month),
         }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeloader.contract import RunContext, TableContract
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, decrypt, encrypt
-from lakeloader.functions.timeparse import END_OF_TIME, utc_wall
+from lakeloader.functions.timeparse import END_OF_TIME, utc_wall, wall_literal
 from lakeloader.operators.conform import (
     drop_ignored,
     fill_defaults,
@@ -74,7 +74,7 @@ def silver_stage(
             "pk_hash": key_hash(contract.keys),
             "row_hash": row_hash(contract.payload),
             "source_app_name": F.lit(contract.source_app),
-            "expiry_dttm": F.lit(END_OF_TIME).cast("timestamp_ntz"),
+            "expiry_dttm": wall_literal(END_OF_TIME),
             "is_current": F.lit(True),
             "year_month": F.lit(run.year_month),
         }

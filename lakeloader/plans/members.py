@@ -18,7 +18,7 @@ from lakeloader.contract import DETERMINISTIC, RANDOMIZED, ColumnSpec, FileSpec,
 from lakeloader.functions.calendar import date_spine
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, Principal, classified_view, decrypt_view, encrypt
-from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone
+from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone, wall_literal
 from lakeloader.operators.conform import is_delete, record_type, require_not_null, split_refresh, with_lineage
 from lakeloader.operators.history import (
     BY_ARRIVAL,
@@ -182,7 +182,7 @@ def stage_members(
             "pk_hash": key_hash(MEMBER.keys),
             "source_file_name": F.col("file_name"),
             "source_app_name": F.lit(run.source_app),
-            "expiry_dttm": F.lit(END_OF_TIME).cast("timestamp_ntz"),
+            "expiry_dttm": wall_literal(END_OF_TIME),
             "is_current": F.lit(True),
             "year_month": F.lit(run.year_month),
         }
@@ -360,7 +360,7 @@ def current_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def version_at(history: DataFrame, at: datetime | F.Column) -> DataFrame:
     """As-of probe: per key, the version whose validity holds ``at``."""
-    probe = F.lit(at).cast("timestamp_ntz") if isinstance(at, datetime) else at
+    probe = wall_literal(at) if isinstance(at, datetime) else at
     return history.filter((F.col("effective_dttm") <= probe) & (F.col("expiry_dttm") >= probe))
 
 
@@ -498,7 +498,7 @@ def gold_stage(mrg: DataFrame, keys: KeyRing, unit: str = "retail", run: RunCont
     return d.withColumns(
         {
             "is_delete": F.col("record_type") == "D",
-            "expiry_dttm": F.lit(END_OF_TIME).cast("timestamp_ntz"),
+            "expiry_dttm": wall_literal(END_OF_TIME),
             "is_current": F.lit(True),
             "source_app_name": F.lit(run.source_app),
             "year_month": F.lit(run.year_month),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloader.functions.hashing import key_hash, row_hash
-from lakeloader.functions.timeparse import utc_wall
+from lakeloader.functions.timeparse import utc_wall, wall_literal
 from lakeloader.operators.history import FIRST_IS_INSERT, HistorySpec, close_intervals, collapse_repeats
 
 DIMENSION_START = datetime(1900, 1, 1)
@@ -48,7 +48,7 @@ def insert_if_absent(target: DataFrame | None, rows: DataFrame, keys: list[str])
 def _audit(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "effective_dttm": F.lit(DIMENSION_START).cast("timestamp_ntz"),
+            "effective_dttm": wall_literal(DIMENSION_START),
             "record_type": F.lit("I"),
             "is_current": F.lit(True),
         }
