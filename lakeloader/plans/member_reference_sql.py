@@ -195,3 +195,82 @@ SELECT change_seq, member_id, effective_dttm, TIMESTAMP '9999-12-31 00:00:00' AS
   true AS is_current, plan_code, coalesce(balance, 0.00) AS balance, status, 202407 AS year_month, plan_key
 FROM both_batches"""
 )
+
+
+def _esc(col: str) -> str:
+    """Digest text of one value: NULL as empty, backslash and bar escaped."""
+    return f"replace(replace(coalesce(CAST({col} AS VARCHAR), ''), '\\\\', '\\\\\\\\'), '|', '\\\\|')"
+
+
+def _digest(cols: list[str]) -> str:
+    return "unhex(sha256(" + " || '|' || ".join(_esc(c) for c in cols) + "))"
+
+
+SILVER_STAGE_MEMBERS_SQL = (
+    "WITH "
+    + _STAGED
+    + f"""
+SELECT change_seq, member_id, changed_at, eff AS changed_at_aet, eff AS effective_dttm,
+  TIMESTAMP '9999-12-31 00:00:00' AS expiry_dttm, upper(substr(op, 1, 1)) AS record_type, true AS is_current,
+  plan_code, balance, status, file_name AS source_file_name, 202407 AS year_month,
+  {_digest(["member_id"])} AS pk_hash,
+  {_digest(["full_name", "email", "birth_date", "plan_code", "balance", "status"])} AS row_hash
+FROM staged"""
+)
+
+GOLD_STAGE_MEMBERS_SQL = (
+    "WITH "
+    + _GOLD_INPUT
+    + f"""
+SELECT change_seq, member_id, effective_dttm, TIMESTAMP '9999-12-31 00:00:00' AS expiry_dttm, record_type,
+  true AS is_current, plan_code, coalesce(balance, 0.00) AS balance, status, 202407 AS year_month, plan_key,
+  {_digest(["full_name", "email", "plan_code", "balance", "status"])} AS row_hash
+FROM mrg"""
+)
+
+BRONZE_LOAD_MEMBERS_SQL = """
+WITH latest AS (
+  SELECT * FROM member_changes
+  QUALIFY landed_at = max(landed_at) OVER (PARTITION BY file_name)
+)
+SELECT change_seq, member_id, op, changed_at, plan_code, balance, status, notes, file_name AS source_file_name,
+  try_strptime(nullif(regexp_extract(file_name, '_([0-9]{14})', 1), ''), '%Y%m%d%H%M%S') AS source_timestamp,
+  CAST(try_strptime(nullif(regexp_extract(file_name, '_([0-9]{14})', 1), ''), '%Y%m%d%H%M%S') AS DATE) AS source_date,
+  202407 AS year_month
+FROM latest"""
+
+_GOLD_KEPT = (
+    "WITH "
+    + _GOLD_INPUT
+    + """,
+kept AS (
+  SELECT * FROM mrg
+  WINDOW w AS (PARTITION BY member_id ORDER BY effective_dttm, change_seq)
+  QUALIFY lag(payload) OVER w IS NULL
+       OR NOT (lag(payload) OVER w = payload AND lag(record_type = 'D') OVER w = (record_type = 'D'))
+)"""
+)
+
+MEMBER_PLAN_HISTORY_SQL = (
+    _GOLD_KEPT
+    + """, plans AS (
+  SELECT rfrnc_cd_key, min(rfrnc_cd_vl_prmtr_1) AS plan_desc FROM ref_codes WHERE rfrnc_type_nm = 'PLAN'
+  GROUP BY rfrnc_cd_key
+)
+SELECT k.change_seq, k.member_id, k.effective_dttm, k.plan_code, p.plan_desc, p.rfrnc_cd_key IS NOT NULL AS matched
+FROM kept k LEFT JOIN plans p ON p.rfrnc_cd_key = k.plan_code"""
+)
+
+CLASSIFIED_MEMBERS_VIEW_SQL = (
+    _GOLD_KEPT + "\nSELECT change_seq, member_id, full_name AS full_name_pii, email AS email_pii FROM kept"
+)
+
+DECRYPTED_MEMBERS_VIEW_SQL = (
+    "WITH "
+    + _STAGED
+    + """
+SELECT change_seq, member_id, full_name AS full_name_decrypt, email AS email_decrypt,
+  CASE WHEN regexp_full_match(birth_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+       THEN CAST(try_strptime(birth_date, '%d/%m/%Y') AS DATE) END AS birth_date_decrypt
+FROM staged"""
+)

@@ -20,6 +20,12 @@ CASES = [
     (members.gold_delta_members, ref.GOLD_DELTA_MEMBERS_SQL),
     (members.gold_truncate_members, ref.GOLD_TRUNCATE_MEMBERS_SQL),
     (members.gold_insert_members, ref.GOLD_INSERT_MEMBERS_SQL),
+    (members.silver_stage_members, ref.SILVER_STAGE_MEMBERS_SQL),
+    (members.gold_stage_members, ref.GOLD_STAGE_MEMBERS_SQL),
+    (members.bronze_load_members, ref.BRONZE_LOAD_MEMBERS_SQL),
+    (members.member_plan_history, ref.MEMBER_PLAN_HISTORY_SQL),
+    (members.classified_members_view, ref.CLASSIFIED_MEMBERS_VIEW_SQL),
+    (members.decrypted_members_view, ref.DECRYPTED_MEMBERS_VIEW_SQL),
 ]
 
 
