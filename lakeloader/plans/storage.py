@@ -100,7 +100,7 @@ def publish_layer_tables(spark: SparkSession, source_dir: str) -> tuple[str, lis
 
     folder = run_folder(spark, "layers")
     db = "lakeloader_" + folder.rsplit("/", 1)[-1][:12]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{folder}/catalog'")
     layers = {
         "bronze_accounts": accounts.bronze_load_accounts(spark, source_dir),
         "silver_members": members.silver_cdc_members(spark, source_dir),
@@ -176,7 +176,7 @@ def table_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
     folder = run_folder(spark, "statistics")
     db = "lakeloader_" + folder.rsplit("/", 1)[-1][:12]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{folder}/catalog'")
     path = f"{folder}/silver_members"
     overwrite_table(members.silver_cdc_members(spark, source_dir), path)
     name = f"{db}.silver_members"

@@ -55,9 +55,12 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
     return reader.load()
 
 
-def register_source(spark: SparkSession, database: str, source_dir: str, names: Sequence[str]) -> None:
+def register_source(
+    spark: SparkSession, database: str, source_dir: str, names: Sequence[str], location: str | None = None
+) -> None:
     """Expose Parquet extracts of a source system as base tables of a catalog database."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for n in names:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{n} USING parquet LOCATION '{source_dir}/{n}.parquet'")
 
@@ -72,7 +75,7 @@ def copy_tables(spark: SparkSession, source_dir: str, exclude: Sequence[str] = (
     """Copy the source system's base tables, except archives, into a fresh lake folder."""
     run = run_folder(spark, "copy_tables")
     db = "source_" + run.rsplit("/", 1)[-1][:12]
-    register_source(spark, db, source_dir, SOURCE_TABLES)
+    register_source(spark, db, source_dir, SOURCE_TABLES, f"{run}/catalog")
     return copy_tables_of(spark, db, f"{run}/lake", exclude)
 
 
