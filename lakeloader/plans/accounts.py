@@ -280,6 +280,8 @@ def _fold_snapshots(order: list):
     """Per-id fold of snapshots applied in landing order. ``order`` lists the
     snapshot times in that order (one entry per snapshot file)."""
 
+    schema, names = _arrow_schema(), list(_FOLD_SCHEMA.names)
+
     def run(batches):
         cur, seen = None, {}
 
@@ -315,12 +317,12 @@ def _fold_snapshots(order: list):
                     cols["row_hash"][i], cols["balance"][i], cols["changed"][i], cols["source_file_name"][i]
                 )
             if len(out) >= 8192:
-                yield pa.RecordBatch.from_pylist([dict(zip(_FOLD_SCHEMA.names, o)) for o in out], schema=_arrow_schema())
+                yield pa.RecordBatch.from_pylist([dict(zip(names, o)) for o in out], schema=schema)
                 out = []
         if cur is not None:
             out.extend(flush(cur, seen))
         if out:
-            yield pa.RecordBatch.from_pylist([dict(zip(_FOLD_SCHEMA.names, o)) for o in out], schema=_arrow_schema())
+            yield pa.RecordBatch.from_pylist([dict(zip(names, o)) for o in out], schema=schema)
 
     return run
 

@@ -7,8 +7,6 @@ archives unpack in parallel.
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -59,7 +57,12 @@ def prefixes_without_archive(listing: DataFrame) -> DataFrame:
     return z.filter(F.col("zips") == 0).select("prefix")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacker():
+    """Worker-side unpacking. Everything it uses is local or from the standard
+    library and pyarrow, so workers need not import this package."""
+    import io
+    import zipfile
+
     schema = pa.schema(
         [
             ("prefix", pa.string()), ("archive_path", pa.string()), ("folder", pa.string()),
@@ -67,23 +70,27 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("data", pa.binary()), ("error", pa.string()),
         ]
     )
-    for rb in batches:
-        out = []
-        for row in rb.to_pylist():
-            base = {"prefix": row["prefix"], "archive_path": row["archive_path"], "folder": row["folder"]}
-            try:
-                with zipfile.ZipFile(io.BytesIO(row["content"] or b"")) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        data = zf.read(info)
-                        out.append(base | {"member_name": info.filename, "member_bytes": len(data),
-                                           "lines": data.count(b"\n"), "data": data, "error": None})
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
-                out.append(base | {"member_name": None, "member_bytes": None, "lines": None, "data": None,
-                                   "error": f"{type(exc).__name__}: {exc}"})
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            out = []
+            for row in rb.to_pylist():
+                base = {"prefix": row["prefix"], "archive_path": row["archive_path"], "folder": row["folder"]}
+                try:
+                    with zipfile.ZipFile(io.BytesIO(row["content"] or b"")) as zf:
+                        for info in zf.infolist():
+                            if info.is_dir():
+                                continue
+                            data = zf.read(info)
+                            out.append(base | {"member_name": info.filename, "member_bytes": len(data),
+                                               "lines": data.count(b"\n"), "data": data, "error": None})
+                except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+                    out.append(base | {"member_name": None, "member_bytes": None, "lines": None, "data": None,
+                                       "error": f"{type(exc).__name__}: {exc}"})
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    return unpack
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
@@ -91,7 +98,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     count, bytes); an archive that cannot be read gives one row with ``error``."""
     src = archives.select("prefix", "archive_path", "folder", "content")
     n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
-    return src.repartition(n, "archive_path").mapInArrow(_unpack, MEMBER_SCHEMA)
+    return src.repartition(n, "archive_path").mapInArrow(_unpacker(), MEMBER_SCHEMA)
 
 
 def write_members(members: DataFrame, root: str) -> None:

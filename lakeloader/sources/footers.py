@@ -17,35 +17,39 @@ ROW_GROUP_SCHEMA = (
 )
 
 
-def _open(path: str):
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return pq.ParquetFile(path)
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return pq.ParquetFile(fs.open_input_file(inner))
-
-
-def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _footer_reader():
+    """Worker-side footer reads. Everything it uses is local or from pyarrow,
+    so workers need not import this package."""
     schema = pa.schema(
         [("path", pa.string()), ("file_bytes", pa.int64()), ("row_group", pa.int32()), ("rows", pa.int64()),
          ("compressed_bytes", pa.int64()), ("uncompressed_bytes", pa.int64())]
     )
-    for rb in batches:
-        out = []
-        for row in rb.to_pylist():
-            meta = _open(row["path"]).metadata
-            for i in range(meta.num_row_groups):
-                g = meta.row_group(i)
-                comp = sum(g.column(j).total_compressed_size for j in range(g.num_columns))
-                out.append({"path": row["path"], "file_bytes": row["length"], "row_group": i, "rows": g.num_rows,
-                            "compressed_bytes": comp, "uncompressed_bytes": g.total_byte_size})
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for rb in batches:
+            out = []
+            for row in rb.to_pylist():
+                path = row["path"]
+                if path.startswith("file:"):
+                    local = path[len("file:"):]
+                    while local.startswith("//"):
+                        local = local[1:]
+                    meta = pq.ParquetFile(local).metadata
+                else:
+                    fs, inner = pafs.FileSystem.from_uri(path)
+                    meta = pq.ParquetFile(fs.open_input_file(inner)).metadata
+                for i in range(meta.num_row_groups):
+                    g = meta.row_group(i)
+                    comp = sum(g.column(j).total_compressed_size for j in range(g.num_columns))
+                    out.append({"path": path, "file_bytes": row["length"], "row_group": i, "rows": g.num_rows,
+                                "compressed_bytes": comp, "uncompressed_bytes": g.total_byte_size})
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    return read
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +72,7 @@ def row_groups(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     for f in frames[1:]:
         files = files.unionByName(f)
     n = max(1, spark.sparkContext.defaultParallelism)
-    groups = files.select("path", "length").repartition(n, "path").mapInArrow(_footers, ROW_GROUP_SCHEMA)
+    groups = files.select("path", "length").repartition(n, "path").mapInArrow(_footer_reader(), ROW_GROUP_SCHEMA)
     return groups.join(files.select("path", "table_name", "partition"), "path")
 
 
