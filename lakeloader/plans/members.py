@@ -302,7 +302,10 @@ def replay_history(raw: DataFrame) -> DataFrame:
     """Member history as if every delivery had been loaded in turn, in landing
     order, each staged alone, through the delete-aware timeline load."""
     ranked = raw.join(delivery_order(raw), ["file_name", "landed_at"])
-    staged = stage_members(ranked, batch_col="delivery")
+    # Materialize the staged deliveries in the shared checkpoint folder: the
+    # ordered scan of a long key is the longest task, and a lost executor then
+    # restarts it from staged rows instead of from the raw extract.
+    staged = stage_members(ranked, batch_col="delivery").checkpoint()
     kept = replay_batches(staged, SPEC, "delivery")
     return guarded(load_all(kept.drop("delivery"), SPEC, LAST_IS_INSERT, STAMP))
 
