@@ -220,6 +220,27 @@ def stamp_updated(df: DataFrame, stamp: Stamp) -> DataFrame:
     )
 
 
+def stamp_touched(df: DataFrame, stamp: Stamp, staged: str = "_staged") -> DataFrame:
+    """Audit columns of a touched key's versions in one pass: new versions get
+    the run's insert and update stamps, stored ones its update stamp."""
+    new = F.col(staged)
+    at = F.lit(stamp.at).cast("timestamp")
+    run = F.lit(stamp.run_id)
+    cols = set(df.columns)
+
+    def keep(c: str, value):
+        return F.when(new, value).otherwise(F.col(c)) if c in cols else F.when(new, value)
+
+    return df.withColumns(
+        {
+            "record_insert_dttm": keep("record_insert_dttm", at),
+            "record_update_dttm": at,
+            "process_instance_id": keep("process_instance_id", run),
+            "update_process_instance_id": run,
+        }
+    )
+
+
 def load_all(staged: DataFrame, spec: HistorySpec, policy: str, stamp: Stamp | None = None) -> DataFrame:
     """Every staged row becomes a version of an empty table."""
     out = staged.withColumn("_staged", F.lit(True))
@@ -263,9 +284,7 @@ def apply_batch(
     redo = kept.join(changed, key, "left_semi")
     redo = close_intervals(redo, spec, policy, extra_order=["_staged"])
     if stamp is not None:
-        new = stamp_inserted(redo.filter(F.col("_staged")), stamp)
-        old = stamp_updated(redo.filter(~F.col("_staged")), stamp)
-        redo = new.unionByName(old)
+        redo = stamp_touched(redo, stamp)
     redo = redo.drop("_staged")
     return rest.unionByName(steady).unionByName(redo.select(*rest.columns))
 

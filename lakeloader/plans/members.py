@@ -230,7 +230,8 @@ def silver_delta_members(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_changes(spark, source_dir)
     first = raw.filter(F.col("landed_at") < F.lit(SPLIT_DATE).cast("timestamp"))
     second = raw.filter(F.col("landed_at") >= F.lit(SPLIT_DATE).cast("timestamp"))
-    stored = load_all(stage_members(first, deletes=False), SPEC, BY_ARRIVAL, STAMP)
+    # The table as batch 1 left it, materialized as a load writes it.
+    stored = load_all(stage_members(first, deletes=False), SPEC, BY_ARRIVAL, STAMP).checkpoint()
     out = apply_batch(stored, stage_members(second, deletes=False), SPEC, BY_ARRIVAL, LATER)
     return guarded(out).select(*SILVER_COLUMNS)
 
@@ -284,7 +285,7 @@ def silver_cdc_refresh_members(spark: SparkSession, source_dir: str) -> DataFram
     """Ordinary change rows as delete-aware history, then the refresh (op R)
     rows as a full snapshot. The two sets are split before deduplication."""
     ordinary, refresh_rows = split_refresh(read_changes(spark, source_dir))
-    base = load_all(stage_members(ordinary), SPEC, LAST_IS_INSERT)
+    base = load_all(stage_members(ordinary), SPEC, LAST_IS_INSERT, STAMP).checkpoint()
     refresh = stage_members(refresh_rows)
     return apply_refresh(base, refresh).select(*SILVER_COLUMNS)
 
