@@ -29,7 +29,8 @@ def test_history_loads_stay_in_the_jvm(spark, sf, job):
 
 def test_batch_split_is_pushed_into_the_scan(spark, sf):
     plan = executed(members.silver_delta_members(spark, sf))
-    assert "PushedFilters: [IsNotNull(landed_at), LessThan(landed_at" in plan
+    scans = [line for line in plan.splitlines() if "member_changes.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(landed_at" in s.split("PushedFilters:")[1] for s in scans)
 
 
 def test_lookup_reads_only_needed_columns(spark, sf):
