@@ -52,3 +52,25 @@ def test_key_extract_tombstones(spark, tmp_path):
     assert [(r.id, r.operation, r.changed, r.year_month) for r in out] == [(2, "D", "2024-01-16 10:00:00", 202401)]
     assert extract_keys(keys).count() == 1
     assert date(2024, 1, 16) == out[0].source_timestamp.date()
+
+
+def test_json_landing_quarantines_unreadable_records(spark, tmp_path):
+    from lakeloader.contract import ColumnSpec, FileSpec, TableContract
+
+    contract = TableContract(
+        name="member",
+        columns=(ColumnSpec("member_id", "bigint", key=True), ColumnSpec("full_name", pii="DET"),
+                 ColumnSpec("balance", "decimal(12,2)")),
+        file=FileSpec(extension="json"),
+    )
+    folder = tmp_path / "json"
+    folder.mkdir()
+    # Made-up records; the second line is cut off.
+    (folder / "member_cdc_000_20240101060000.json").write_text(
+        '{"member_id": 1, "full_name": "Ann", "balance": "10.50"}\n{"member_id": 2, "full_na\n'
+    )
+    bronze, bad = bronze_from_files(spark, str(folder), contract, RUN, KEYS)
+    rows = bronze.collect()
+    assert [(r.member_id, str(r.balance)) for r in rows] == [(1, "10.50")]
+    assert rows[0].source_timestamp == datetime(2024, 1, 1, 6, 0)
+    assert bad.count() == 1
