@@ -255,20 +255,34 @@ def collapse_repeats(staged: DataFrame, spec: HistorySpec) -> DataFrame:
     return d.filter(F.col("_prev").isNull() | ~_same_state("_prev", spec.state)).drop("_prev")
 
 
+TIMELINE = "timeline"
+CURRENT = "current"
+
+
 def apply_batch(
     stored: DataFrame,
     staged: DataFrame,
     spec: HistorySpec,
     policy: str,
     stamp: Stamp | None = None,
+    rule: str = TIMELINE,
 ) -> DataFrame:
     """Stitch one staged batch into stored history with the timeline rule.
 
     Staged rows must already be deduplicated per (key, state). Late rows fall
     into place by their effective time; keys whose staged rows are all no-ops
     keep their stored versions untouched.
+
+    ``rule="current"`` instead drops only staged rows equal to the key's
+    current version and keeps every other staged row; it reproduces the
+    older behaviour (a late no-op can be lost, a replay can repeat versions)
+    for parity checks.
     """
+    if rule not in (TIMELINE, CURRENT):
+        raise ValueError(f"unknown no-op rule {rule!r}")
     key = list(spec.key)
+    if rule == CURRENT:
+        staged = drop_current_duplicates(stored, staged, spec)
     touched = staged.select(*key).distinct()
     hist = stored.join(touched, key, "left_semi")
     rest = stored.join(touched, key, "left_anti")
@@ -278,7 +292,8 @@ def apply_batch(
     comb = neighbours(
         comb, key, [*spec.order, "_staged"], spec.state, split=spec.split_col(), prev="_prev", nxt=None
     )
-    kept = comb.filter(~F.col("_staged") | F.col("_prev").isNull() | ~_same_state("_prev", spec.state)).drop("_prev")
+    keep = ~F.col("_staged") | F.col("_prev").isNull() | ~_same_state("_prev", spec.state)
+    kept = comb.filter(keep if rule == TIMELINE else F.lit(True)).drop("_prev")
     changed = kept.filter(F.col("_staged")).select(*key).distinct()
     steady = hist.join(changed, key, "left_anti")
     redo = kept.join(changed, key, "left_semi")

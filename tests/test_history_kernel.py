@@ -215,3 +215,16 @@ def test_refresh_deletes_members_it_omits(spark):
     out = apply_refresh(stored, refresh, spec)
     assert shown(out.filter("k = 1")) == "A@1:I B@2:U"
     assert shown(out.filter("k = 2")) == "A@1:I -A@2:D"
+
+
+@pytest.mark.parametrize(
+    "stored,batch,expected",
+    [
+        ("A@1", "B@2 A@3", "A@1:U B@2:I"),
+        ("A@1 B@2", "A@1 B@2", "A@1:I A@1:U B@2:U"),
+    ],
+)
+def test_current_version_rule(spark, stored, batch, expected):
+    out = apply_batch(stored_history(spark, stored, BY_ARRIVAL), frame(spark, rows(batch)), SPEC, BY_ARRIVAL, rule="current")
+    got = shown(out)
+    assert sorted(got.split()) == sorted(expected.split())
