@@ -396,3 +396,28 @@ def silver_stage_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
         "id", "balance", "changed", "changed_aet", "effective_dttm", "expiry_dttm", "record_type", "is_current",
         "source_file_name", "year_month",
     )
+
+
+def snapshot_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing file: extract time from its name, first and last delivery,
+    number of deliveries, hours from extract to first delivery, and whether it
+    first landed after a file with a later extract time (a late snapshot)."""
+    lines = read_lines(spark, source_dir)
+    spec = ACCOUNT.file
+    files = lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.count_distinct("landed_at").alias("deliveries"),
+    ).withColumn("source_timestamp", file_time("file_name", spec.name_regex, spec.name_pattern))
+    lag = (F.unix_micros("first_landed_at") - F.unix_micros("source_timestamp")) / F.lit(3_600_000_000)
+    later = Window.orderBy(F.col("source_timestamp").desc_nulls_last(), "file_name").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return files.select(
+        "file_name", "source_timestamp", "first_landed_at", "last_landed_at", "deliveries",
+        F.round(lag, 2).alias("landing_lag_hours"),
+        F.coalesce(
+            F.col("source_timestamp").isNotNull() & (F.min("first_landed_at").over(later) < F.col("first_landed_at")),
+            F.lit(False),
+        ).alias("landed_late"),
+    )

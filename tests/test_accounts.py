@@ -209,3 +209,14 @@ def test_parse_rules_on_odd_lines(spark):
     assert got[1].operation == "update"
     assert got[2].name == 'Marlo "Raz" Razun' and got[2].born is None and got[2].balance == Decimal("1.01")
     assert sorted((r.line_no, r.fields) for r in bad.collect()) == [(4, 8), (5, 2)]
+
+
+def test_landing_report(spark, sf):
+    from lakeloader.plans.accounts_sql import SNAPSHOT_LANDING_REPORT_SQL
+
+    from .compare import assert_same
+
+    report = accounts.snapshot_landing_report(spark, sf)
+    assert_same(report, sf, SNAPSHOT_LANDING_REPORT_SQL)
+    late = [r.file_name for r in report.filter("landed_late").collect()]
+    assert late == ["account_000_20240329093000.csv"]
