@@ -353,19 +353,27 @@ def replay_batches(staged: DataFrame, spec: HistorySpec, batch: str, *, partitio
     that the timeline rule keeps when the batches are loaded in turn into an
     empty table: a row is dropped when the nearest earlier row it can see has
     its state, where a row sees the rows of its own batch and the rows kept
-    from earlier batches. This is one ordered scan per key, streamed through a
-    sorted partition with state bounded by the number of batches.
+    from earlier batches. This is one ordered scan per key over the decision
+    columns only, streamed through a sorted partition with state bounded by
+    the number of batches.
     """
     key = list(spec.key)
+    # Only the columns the decision needs go through the ordered scan; the
+    # surviving rows are then picked from the full rows by a semi-join on a
+    # unique row identity, so a long key's task moves tens of bytes per row.
+    ident = list(dict.fromkeys([*key, *spec.order, batch, *spec.state]))
     n = partitions or staged.sparkSession.sparkContext.defaultParallelism
-    ordered = staged.repartition(n, *key).sortWithinPartitions(*key, *spec.order, batch)
+    ordered = staged.select(*ident).repartition(n, *key).sortWithinPartitions(*key, *spec.order, batch)
     fn = _replay_partition(key, list(spec.state), batch)
-    return ordered.mapInArrow(fn, schema=ordered.schema)
+    kept = ordered.mapInArrow(fn, schema=ordered.schema)
+    k = kept.select(*[F.col(c).alias(f"_k_{c}") for c in ident])
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in ident]
+    return staged.join(k, cond, "left_semi")
 
 
 def drop_current_duplicates(stored: DataFrame, staged: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The original no-op rule: drop staged rows equal in state to their key's
-    *current* stored version (only when both or neither are deletes). The
+    """The current-version no-op rule: drop staged rows equal in state to their
+    key's *current* stored version (only when both or neither are deletes). The
     timeline rule of :func:`apply_batch` agrees with it whenever batches
     arrive in order with one row per key."""
     cur = stored.filter("is_current").select(*spec.key, *spec.state)
