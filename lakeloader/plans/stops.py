@@ -43,9 +43,10 @@ def merged_stops(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged_stop_lookup(_read(spark, source_dir, "stops")).select("stop_id", *STOP_VALUES, "feed")
 
 
-def export_lookup(df: DataFrame, path: str) -> None:
-    """Write a lookup as CSV with a header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def export_lookup(df: DataFrame, path: str, *, replace: bool = False) -> None:
+    """Write a lookup as CSV with a header; an existing folder is only
+    replaced when asked to."""
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
 
 
 def stop_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
