@@ -61,3 +61,18 @@ def test_lookup_file_requires_its_keys(spark, tmp_path):
     except ValueError:
         return
     raise AssertionError("a missing key column must fail")
+
+
+def test_merged_lookup_round_trips_through_csv(spark, sf, tmp_path):
+    from lakeloader.plans import stops
+
+    merged = stops.merged_stops(spark, sf)
+    target = str(tmp_path / "merged_stops")
+    stops.export_lookup(merged, target)
+    back = read_lookup(spark, target, ["stop_id"]).select(*merged.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, merged.collect()))
+    try:
+        stops.export_lookup(merged, target)
+    except Exception:
+        return
+    raise AssertionError("an existing lookup folder must not be replaced unless asked")
