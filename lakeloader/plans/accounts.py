@@ -228,10 +228,15 @@ def snapshot_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def snapshot_history(rows: DataFrame, run: RunContext = RUN) -> DataFrame:
+def snapshot_history(rows: DataFrame, run: RunContext = RUN, deletes: DataFrame | None = None) -> DataFrame:
     """Type-2 history from full snapshots applied in time order. A version
     starts where an id's state differs from the previous snapshot; absence is
-    a delete carrying the payload and file of the version before it."""
+    a delete carrying the payload and file of the version before it.
+
+    ``deletes`` (id, source_timestamp, source_file_name) adds delete rows from
+    key extracts at their extract time; they count like absences."""
+    if deletes is not None:
+        return _history_with_deletes(rows, deletes, run)
     idx = snapshot_index(rows)
     r = rows.join(idx, "source_timestamp")
     w = Window.partitionBy("id").orderBy("k")
@@ -258,6 +263,58 @@ def snapshot_history(rows: DataFrame, run: RunContext = RUN) -> DataFrame:
     return close_intervals(versions, SNAPSHOT_SPEC, FIRST_IS_INSERT)
 
 
+def _history_with_deletes(rows: DataFrame, deletes: DataFrame, run: RunContext) -> DataFrame:
+    """Snapshot history as a sequence of observations per id: every snapshot
+    row, every absence after a presence, every extract delete. Consecutive
+    observations in the same state collapse; a delete carries the payload of
+    the version before it."""
+    idx = snapshot_index(rows)
+    r = rows.join(idx, "source_timestamp")
+    w = Window.partitionBy("id").orderBy("k")
+    r = r.withColumn("_nk", F.lead("k").over(w))
+    last_k = idx.select(F.max("k")).scalar()
+    present = r.withColumns({"is_delete": F.lit(False), "_kind": F.lit(0)})
+    absent = (
+        r.filter((F.col("_nk").isNull() | (F.col("_nk") > F.col("k") + 1)) & (F.col("k") < last_k))
+        .withColumn("k", F.col("k") + 1)
+        .drop("source_timestamp")
+        .join(idx, "k")
+        .withColumns({"is_delete": F.lit(True), "_kind": F.lit(0), "_from_snapshot": F.lit(True)})
+    )
+    extract = deletes.select("id", "source_timestamp", "source_file_name").withColumns(
+        {"is_delete": F.lit(True), "_kind": F.lit(1), "_from_snapshot": F.lit(False)}
+    )
+    obs = present.withColumn("_from_snapshot", F.lit(True)).unionByName(absent).unionByName(
+        extract, allowMissingColumns=True
+    ).drop("k", "_nk")
+    wo = Window.partitionBy("id").orderBy("source_timestamp", "_kind")
+    prev = F.lag(F.struct("is_delete", "row_hash")).over(wo)
+    obs = obs.withColumn("_prev", prev)
+    kept = obs.filter(
+        F.col("_prev").isNull()
+        | (F.col("_prev.is_delete") != F.col("is_delete"))
+        | (~F.col("is_delete") & (F.col("_prev.row_hash") != F.col("row_hash")))
+    ).drop("_prev")
+    # A delete carries the payload (and, for an absence, the file) of the version before it.
+    upto = wo.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last(F.when(~F.col("is_delete"), F.struct("row_hash", "balance", "changed", "source_file_name")),
+                    ignorenulls=True).over(upto)
+    kept = kept.withColumn("_before", before).withColumns(
+        {
+            "row_hash": F.when(F.col("is_delete"), F.col("_before.row_hash")).otherwise(F.col("row_hash")),
+            "balance": F.when(F.col("is_delete"), F.col("_before.balance")).otherwise(F.col("balance")),
+            "changed": F.when(F.col("is_delete"), F.col("_before.changed")).otherwise(F.col("changed")),
+            "source_file_name": F.when(
+                F.col("is_delete") & F.col("_from_snapshot"), F.col("_before.source_file_name")
+            ).otherwise(F.col("source_file_name")),
+        }
+    ).filter(~F.col("is_delete") | F.col("_before").isNotNull())
+    kept = kept.drop("_before", "_kind", "_from_snapshot").withColumns(
+        {"effective_dttm": utc_wall("source_timestamp"), "year_month": F.lit(run.year_month)}
+    )
+    return close_intervals(kept, SNAPSHOT_SPEC, FIRST_IS_INSERT)
+
+
 def silver_full_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = snapshot_rows(bronze_rows(read_lines(spark, source_dir)))
     return snapshot_history(rows).select(*HISTORY_COLUMNS)

@@ -220,3 +220,12 @@ def test_landing_report(spark, sf):
     assert_same(report, sf, SNAPSHOT_LANDING_REPORT_SQL)
     late = [r.file_name for r in report.filter("landed_late").collect()]
     assert late == ["account_000_20240329093000.csv"]
+
+
+def test_history_with_no_extract_deletes_is_unchanged(spark, sf):
+    rows = accounts.snapshot_rows(accounts.bronze_rows(accounts.read_lines(spark, sf)))
+    none = spark.createDataFrame([], "id long, source_timestamp timestamp, source_file_name string")
+    cols = accounts.HISTORY_COLUMNS
+    plain = sorted(tuple(r) for r in accounts.snapshot_history(rows).select(*cols).collect())
+    general = sorted(tuple(r) for r in accounts.snapshot_history(rows, deletes=none).select(*cols).collect())
+    assert plain == general
