@@ -34,6 +34,7 @@ from lakeloader.operators.history import (
     neighbours,
     replay_batches,
 )
+from lakeloader.sources.workspace import materialize
 
 MEMBER = TableContract(
     name="member",
@@ -231,7 +232,7 @@ def silver_delta_members(spark: SparkSession, source_dir: str) -> DataFrame:
     first = raw.filter(F.col("landed_at") < F.lit(SPLIT_DATE).cast("timestamp"))
     second = raw.filter(F.col("landed_at") >= F.lit(SPLIT_DATE).cast("timestamp"))
     # The table as batch 1 left it, materialized as a load writes it.
-    stored = load_all(stage_members(first, deletes=False), SPEC, BY_ARRIVAL, STAMP).checkpoint()
+    stored = materialize(load_all(stage_members(first, deletes=False), SPEC, BY_ARRIVAL, STAMP))
     out = apply_batch(stored, stage_members(second, deletes=False), SPEC, BY_ARRIVAL, LATER)
     return guarded(out).select(*SILVER_COLUMNS)
 
@@ -285,7 +286,7 @@ def silver_cdc_refresh_members(spark: SparkSession, source_dir: str) -> DataFram
     """Ordinary change rows as delete-aware history, then the refresh (op R)
     rows as a full snapshot. The two sets are split before deduplication."""
     ordinary, refresh_rows = split_refresh(read_changes(spark, source_dir))
-    base = load_all(stage_members(ordinary), SPEC, LAST_IS_INSERT, STAMP).checkpoint()
+    base = materialize(load_all(stage_members(ordinary), SPEC, LAST_IS_INSERT, STAMP))
     refresh = stage_members(refresh_rows)
     return apply_refresh(base, refresh).select(*SILVER_COLUMNS)
 
@@ -306,7 +307,7 @@ def replay_history(raw: DataFrame) -> DataFrame:
     # Materialize the staged deliveries in the shared checkpoint folder: the
     # ordered scan of a long key is the longest task, and a lost executor then
     # restarts it from staged rows instead of from the raw extract.
-    staged = stage_members(ranked, batch_col="delivery").checkpoint()
+    staged = materialize(stage_members(ranked, batch_col="delivery"))
     kept = replay_batches(staged, SPEC, "delivery")
     return guarded(load_all(kept.drop("delivery"), SPEC, LAST_IS_INSERT, STAMP))
 

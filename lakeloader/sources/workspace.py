@@ -23,3 +23,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/lakeloader/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """``df.checkpoint()`` into the cluster's checkpoint folder, taking the
+    folder from ``spark.checkpoint.dir`` when the context has none yet."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
