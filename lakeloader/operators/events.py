@@ -108,3 +108,32 @@ def emit_within_watermark(events: DataFrame, polls: DataFrame, lateness_ms: int
     ev = events.join(wm.select("poll_id", "watermark_ms", F.col("polled_at").alias("_pa")), "poll_id")
     on_time = ev.filter(F.col("watermark_ms").isNull() | (F.col("timestamp") >= F.col("watermark_ms")))
     return dedupe_events(on_time, order=("_pa", "poll_id", "page_no"))
+
+
+def ship_new_events(pages: DataFrame, state_dir: str, run_id: str, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """One run of the poller's shipping, with state kept between runs.
+
+    Reads from the lateness allowance before the stored watermark, drops ids
+    already shipped (only ids inside the allowance are read back, so the state
+    read stays bounded), writes this run's shipped events under
+    ``state_dir/shipped/run=<run_id>``, then records their ids and the new
+    watermark (the greatest window end of the pages). Returns the shipped events."""
+    from lakeloader.streaming.tables import exists
+
+    spark = pages.sparkSession
+    parsed = parse_pages(pages)
+    events = page_events(parsed)
+    wm = spark.read.parquet(f"{state_dir}/watermark").select(F.max("watermark_ms")).first()[0] if exists(
+        spark, f"{state_dir}/watermark") else None
+    seen = None
+    if wm is not None:
+        events = events_since(events, wm, lateness_ms=lateness_ms)
+        if exists(spark, f"{state_dir}/seen"):
+            seen = spark.read.parquet(f"{state_dir}/seen").filter(F.col("timestamp") >= F.lit(wm - lateness_ms))
+    out = f"{state_dir}/shipped/run={run_id}"
+    ship_events(dedupe_events(events, seen)).write.mode("errorifexists").parquet(out)
+    shipped = spark.read.parquet(out)
+    shipped.select(*EVENT_ID).write.mode("append").parquet(f"{state_dir}/seen")
+    new_wm = parsed.select(F.max("end_time_ms").alias("watermark_ms"))
+    new_wm.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/watermark")
+    return shipped

@@ -66,3 +66,27 @@ def test_since_dedupe_and_ship(spark):
     assert doc == {"cluster_id": "c1", "timestamp": "2023-11-14T22:18:20Z", "type": "RESIZING",
                    "details": {"target_num_workers": 3}}
     assert shipped.event_time_text == "2023-11-14T22:18:20Z"
+
+
+def _page(poll, end_ms, events):
+    return (poll, "c1", 0, datetime(2024, 1, 1), 0, end_ms, 200, json.dumps({"events": events}))
+
+
+def test_runs_ship_each_event_once(spark, tmp_path):
+    from lakeloader.operators.events import ship_new_events
+
+    schema = ("poll_id long, cluster_id string, page_no int, polled_at timestamp, start_time_ms long, "
+              "end_time_ms long, status_code int, body string")
+    # Made-up polls: the second repeats an event and carries one from 11 minutes
+    # before the first poll's end, which the lateness allowance no longer reads.
+    first = [_page(1, 1_000_000_000, [{"cluster_id": "c1", "timestamp": 999_700_000, "type": "RUNNING"}])]
+    second = [_page(2, 1_001_000_000, [
+        {"cluster_id": "c1", "timestamp": 999_700_000, "type": "RUNNING"},
+        {"cluster_id": "c1", "timestamp": 1_000_500_000, "type": "RESIZING"},
+        {"cluster_id": "c1", "timestamp": 1_000_000_000 - 660_000, "type": "CREATING"},
+    ])]
+    state = str(tmp_path / "state")
+    a = ship_new_events(spark.createDataFrame(first, schema), state, "1")
+    b = ship_new_events(spark.createDataFrame(second, schema), state, "2")
+    assert [r.type for r in a.collect()] == ["RUNNING"]
+    assert [r.type for r in b.collect()] == ["RESIZING"]
