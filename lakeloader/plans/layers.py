@@ -83,3 +83,18 @@ def silver_stage(
     if dedupe:
         d = latest_per_state(d, contract.keys, ["row_hash", "is_delete"], ["effective_dttm", *contract.tiebreak])
     return d
+
+
+def read_key_extract(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
+    """A source's list of live keys, read with the table contract's reader
+    options; keys are typed by the contract and each row keeps its file name."""
+    keys = TableContract(
+        name=f"{contract.name}_keys",
+        columns=tuple(c for c in contract.columns if c.key),
+        file=contract.file,
+    )
+    if contract.file.extension.lower() in DELIMITED:
+        good, _ = read_delimited(spark, path, keys)
+    else:
+        good, _ = read_structured(spark, path, keys)
+    return cast_to_contract(good, keys).select("file_name", *keys.names)

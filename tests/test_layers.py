@@ -74,3 +74,17 @@ def test_json_landing_quarantines_unreadable_records(spark, tmp_path):
     assert [(r.member_id, str(r.balance)) for r in rows] == [(1, "10.50")]
     assert rows[0].source_timestamp == datetime(2024, 1, 1, 6, 0)
     assert bad.count() == 1
+
+
+def test_key_extract_from_a_landing_file(spark, tmp_path):
+    from lakeloader.plans.layers import read_key_extract
+
+    folder = tmp_path / "keys"
+    folder.mkdir()
+    # A made-up key extract with a repeated id and an invalid one.
+    (folder / "account_20240116093000_pk.csv").write_text("id\n1\n1\nx\n")
+    got = read_key_extract(spark, str(folder), ACCOUNT)
+    from collections import Counter
+
+    name = "account_20240116093000_pk.csv"
+    assert Counter((r.file_name, r.id) for r in got.collect()) == Counter({(name, 1): 2, (name, None): 1})
