@@ -26,20 +26,23 @@ def base_tables(spark: SparkSession, database: str) -> list[str]:
 
 
 def copy_tables_of(
-    spark: SparkSession, database: str, target_root: str, exclude: Sequence[str] = ()
+    spark: SparkSession, database: str, target_root: str, exclude: Sequence[str] = (), parallel: int = 4
 ) -> DataFrame:
     """Copy every base table of ``database`` except ``exclude`` to
-    ``target_root/<table>``, replacing what the target held. Tables copy one
-    after another; each copy is a parallel Spark job."""
-    rows = []
-    for name in base_tables(spark, database):
-        if name in exclude:
-            continue
+    ``target_root/<table>``, replacing what the target held. Up to ``parallel``
+    tables copy at once, each as its own parallel Spark job."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def copy(name: str) -> Row:
         src = spark.table(f"{database}.{name}")
         path = f"{target_root.rstrip('/')}/{name}"
         src.write.mode("overwrite").parquet(path)
-        rows.append(Row(table_name=name, source_rows=src.count(), copied_rows=spark.read.parquet(path).count(),
-                        target_path=path))
+        return Row(table_name=name, source_rows=src.count(), copied_rows=spark.read.parquet(path).count(),
+                   target_path=path)
+
+    names = [n for n in base_tables(spark, database) if n not in exclude]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(copy, names))
     return spark.createDataFrame(rows, COPY_SCHEMA)
 
 

@@ -38,3 +38,11 @@ def test_inventory_of_published_layers(spark, sf):
     from lakeloader.plans import members
 
     assert inv["silver_members"].row_count == members.silver_cdc_members(spark, sf).count()
+
+
+def test_copy_tables_copies_every_base_table_but_the_excluded(spark, sf):
+    from lakeloader.plans import transfer
+
+    rows = transfer.copy_tables(spark, sf).collect()
+    assert sorted(r.table_name for r in rows) == sorted(n for n in transfer.SOURCE_TABLES if n != "feed_archives")
+    assert all(r.source_rows == r.copied_rows > 0 for r in rows)
