@@ -46,3 +46,20 @@ def test_copy_tables_copies_every_base_table_but_the_excluded(spark, sf):
     rows = transfer.copy_tables(spark, sf).collect()
     assert sorted(r.table_name for r in rows) == sorted(n for n in transfer.SOURCE_TABLES if n != "feed_archives")
     assert all(r.source_rows == r.copied_rows > 0 for r in rows)
+
+
+def test_load_volume_accounts_for_every_delivered_record(spark, sf):
+    from lakeloader.plans import transfer
+
+    out = transfer.load_volume(spark, sf).collect()
+    lines = spark.read.parquet(f"{sf}/account_lines.parquet").count()
+    changes = spark.read.parquet(f"{sf}/member_changes.parquet").count()
+    assert sum(r.rows for r in out) == lines + changes
+    assert all(r.files >= 1 and r.gigabytes > 0 for r in out)
+
+
+def test_statistics_cover_every_column(spark, sf):
+    rows = storage.table_statistics(spark, sf).collect()
+    assert rows and all(r.has_statistics and r.computed_at is not None for r in rows)
+    by_name = {r.column_name: r for r in rows}
+    assert by_name["change_seq"].null_count == 0
