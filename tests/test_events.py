@@ -90,3 +90,19 @@ def test_runs_ship_each_event_once(spark, tmp_path):
     b = ship_new_events(spark.createDataFrame(second, schema), state, "2")
     assert [r.type for r in a.collect()] == ["RUNNING"]
     assert [r.type for r in b.collect()] == ["RESIZING"]
+
+
+def test_a_run_cannot_ship_twice(spark, tmp_path):
+    from lakeloader.operators.events import ship_new_events
+
+    schema = ("poll_id long, cluster_id string, page_no int, polled_at timestamp, start_time_ms long, "
+              "end_time_ms long, status_code int, body string")
+    # A made-up poll.
+    pages = spark.createDataFrame([_page(1, 1_000_000_000, [{"cluster_id": "c1", "timestamp": 1, "type": "RUNNING"}])], schema)
+    state = str(tmp_path / "state")
+    ship_new_events(pages, state, "1")
+    try:
+        ship_new_events(pages, state, "1")
+    except Exception:
+        return
+    raise AssertionError("a run id that already shipped must not ship again")
