@@ -3,7 +3,9 @@
 _EVENTS = """
 pages AS (SELECT DISTINCT * FROM event_pages),
 parsed AS (
-  SELECT *, status_code = 200 AND json_valid(body) AND json_type(body, '$.events') = 'ARRAY' AS usable FROM pages
+  SELECT *, CASE WHEN status_code = 200 AND json_valid(body) THEN coalesce(json_type(body, '$.events') = 'ARRAY', false)
+    ELSE false END AS usable
+  FROM pages
 ),
 ev AS (
   SELECT p.poll_id, p.polled_at, p.page_no, e.value ->> 'cluster_id' AS cluster_id,
@@ -40,3 +42,9 @@ SELECT cluster_id, make_timestamp(ts * 1000) AS event_ts, type,
   strftime(make_timestamp(ts * 1000), '%Y-%m-%dT%H:%M:%SZ') AS event_time_text, min(poll_id) AS first_poll_id
 FROM ev GROUP BY cluster_id, ts, type"""
 )
+
+SKIPPED_EVENT_PAGES_SQL = (
+    "WITH "
+    + _EVENTS
+    + "\nSELECT poll_id, cluster_id, page_no, status_code FROM parsed WHERE NOT usable"
+)

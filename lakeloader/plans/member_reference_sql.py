@@ -274,3 +274,9 @@ SELECT change_seq, member_id, full_name AS full_name_decrypt, email AS email_dec
        THEN CAST(try_strptime(birth_date, '%d/%m/%Y') AS DATE) END AS birth_date_decrypt
 FROM staged"""
 )
+
+UNUSABLE_MEMBER_CHANGES_SQL = """
+SELECT change_seq, member_id, op, changed_at, file_name, landed_at,
+  CASE WHEN member_id IS NULL THEN 'member_id is NULL' ELSE 'changed_at does not parse' END AS reason
+FROM member_changes
+WHERE member_id IS NULL OR try_strptime(changed_at, '%Y-%m-%d %H:%M:%S.%g') IS NULL"""

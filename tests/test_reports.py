@@ -25,6 +25,18 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_left_out_rows(spark, scale):
+    from lakeloader.plans import member_reference_sql, members
+
+    from .conftest import data_dir
+
+    d = data_dir(scale)
+    assert_same(members.unusable_member_changes(spark, d), d, member_reference_sql.UNUSABLE_MEMBER_CHANGES_SQL)
+    assert_same(cluster_events.skipped_event_pages(spark, d), d, cluster_events_sql.SKIPPED_EVENT_PAGES_SQL)
+    assert_same(cluster_events.event_poll_summary(spark, d), d, cluster_events_sql.EVENT_POLL_SUMMARY_SQL)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
