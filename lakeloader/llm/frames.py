@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeloader.sources.workspace import run_folder
+
 #: Rows of narrow keys that a join may send to every executor (tens of MB).
 BROADCAST_ROWS = 1_000_000
 
@@ -48,8 +50,16 @@ def add_text_columns(
     return df.select(*wanted).mapInArrow(run, schema)
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh table in the cluster's shared folder and read
+    back: computed once, with a known size, and safe when executors are lost."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` (already materialized, narrow) marked for broadcast if it has at
+    """``df`` (saved before, narrow) marked for broadcast if it has at
     most ``limit`` rows; a larger one is joined by shuffle."""
     return F.broadcast(df) if df.count() <= limit else df
 
