@@ -132,3 +132,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def pack_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The packed pieces of ``docs`` with their token ids."""
+    return pack_documents(docs, read_tokenizer())
