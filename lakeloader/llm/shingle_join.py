@@ -253,36 +253,41 @@ def _compare(percent: int):
 
 
 def _with_shingles(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
-    """(node, component, shingles) for the chosen texts, copies of a text once."""
+    """(node, component, shingles) for the chosen rows; of repeated rows one per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            nodes = batch.column("node").to_pylist()
+            new = [i for i, node in enumerate(nodes) if not (node in seen or seen.add(node))]
+            batch = batch.take(pa.array(new, pa.int64()))
             found = pa.array([shingle_set(t, n).tobytes() for t in batch.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("component"), found], ["node", "component", "shingles"]
             )
 
-    texts = docs.select("text", F.xxhash64("text").alias("text_id")).join(sized(chosen), "text_id")
-    sets = texts.select("node", "component", "text").mapInArrow(run, "node bigint, component bigint, shingles binary")
-    return sets.dropDuplicates(["node"])
+    wanted = chosen.select("node", "component", F.col("row.doc_id").alias("__doc_id"), F.col("row.text_id").alias("__text_id"))
+    same = (F.xxhash64("text") == F.col("__text_id")) & F.col("doc_id").eqNullSafe(F.col("__doc_id"))
+    rows = docs.select("doc_id", "text").join(sized(wanted), same)
+    return rows.select("node", "component", "text").mapInArrow(run, "node bigint, component bigint, shingles binary")
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
     """(node, component) for every set that is linked to another one. ``sets``
-    holds ``text_id`` and ``set`` of every row of ``docs``."""
+    holds ``doc_id``, ``text_id`` and ``set`` of every row of ``docs``."""
     frequent = frequent_shingles(docs, n)
     keys = fragment_keys(docs, n, Cuts(percent / 100), frequent)
     least = F.min("set").over(Window.partitionBy("key").orderBy("set"))
     near = keys.select(F.col("set").alias("a"), least.alias("b")).where("a <> b")
     groups = connected_components(near)
 
-    chosen = sets.groupBy("set").agg(F.min("text_id").alias("text_id"), F.max("n_shingles").alias("n_shingles"))
+    chosen = sets.groupBy("set").agg(F.min(F.struct("doc_id", "text_id")).alias("row"), F.max("n_shingles").alias("n_shingles"))
     chosen = saved(chosen.join(sized(groups), F.col("set") == F.col("node")).drop("set"), "shingle_groups")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks")).where("blocks > 1")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != own)
     dealt = (
-        _with_shingles(docs, chosen.drop("n_shingles"), n)
+        _with_shingles(docs, chosen, n)
         .join(blocks, "component", "left")
         .withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
         .withColumn("own", F.coalesce(own, F.lit(0)))
@@ -317,14 +322,15 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` with one row of each class of similar texts: the one with the
-    smallest id (of rows with one id, any). Rows without words all stay."""
+    smallest id, a null one before all others. Rows without words all stay."""
     classes = saved(similarity_classes(docs), "classes")
     kept = classes.where("class is not null").groupBy("class").agg(F.min(F.struct("doc_id", "text_id")).alias("kept"), F.count("*").alias("n"))
     shared = saved(kept.where("n > 1").select("class", "kept"), "shared_classes")
-    company = classes.join(sized(shared), "class").select("doc_id", "text_id", (F.struct("doc_id", "text_id") == F.col("kept")).alias("stays"))
-    known = saved(company.distinct(), "similar_documents").select(
-        F.col("doc_id").alias("__doc_id"), F.col("text_id").alias("__text_id"), F.col("stays").alias("__stays"))
+    company = classes.join(sized(shared), "class").groupBy("doc_id", "text_id").agg(
+        F.max(F.struct("doc_id", "text_id") == F.col("kept")).alias("stays"), F.count("*").alias("rows"))
+    known = saved(company, "similar_documents").select(
+        *[F.col(c).alias(f"__{c}") for c in ("doc_id", "text_id", "stays", "rows")])
     same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.xxhash64("text") == F.col("__text_id"))
-    marked = docs.join(sized(known), same, "left")
-    once = marked.where("__stays").dropDuplicates(["__doc_id", "__text_id"])
-    return marked.where("__stays is null").union(once).select(*docs.columns)
+    marked = docs.join(sized(known), same, "left").where("__stays is null or __stays")
+    repeated = marked.where("__rows > 1").dropDuplicates(["__doc_id", "__text_id"])
+    return marked.where("__rows is null or __rows = 1").union(repeated).select(*docs.columns)
