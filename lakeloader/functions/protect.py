@@ -44,9 +44,10 @@ def session_principal(spark: SparkSession, groups: Iterable[str] = ()) -> Princi
 class KeyRing:
     """AES keys by name (``default`` or a business unit).
 
-    Keys come from ``spark.lakeloader.key.<name>`` (hex) when set; otherwise a
-    fresh random key is made for this process, which suits loads whose
-    ciphertext is only read back in the same run.
+    Keys are hex text in ``spark.lakeloader.key.<name>`` or in the environment
+    variable ``LAKELOADER_KEY_<NAME>`` of the process that starts the job. A
+    missing key is an error: a key made up on the spot could never decrypt the
+    table again, nor join it to another one.
     """
 
     def __init__(self, keys: dict[str, bytes] | None = None):
@@ -57,12 +58,14 @@ class KeyRing:
         keys = {}
         for name in names:
             hexkey = spark.conf.get(f"spark.lakeloader.key.{name}", None)
-            keys[name] = bytes.fromhex(hexkey) if hexkey else os.urandom(32)
+            hexkey = hexkey or os.environ.get(f"LAKELOADER_KEY_{name.upper()}")
+            if hexkey:
+                keys[name] = bytes.fromhex(hexkey)
         return cls(keys)
 
     def key(self, name: str = "default") -> bytes:
         if name not in self._keys:
-            self._keys[name] = os.urandom(32)
+            raise KeyError(f"no key {name!r}: set spark.lakeloader.key.{name} or LAKELOADER_KEY_{name.upper()}")
         return self._keys[name]
 
 

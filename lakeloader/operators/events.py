@@ -77,13 +77,14 @@ def dedupe_events(events: DataFrame, seen: DataFrame | None = None, order: Seque
 
 
 def ship_events(events: DataFrame) -> DataFrame:
-    """The event as one JSON document, its epoch-ms time replaced by UTC text."""
+    """The event as one JSON document, its epoch-ms time replaced by UTC text.
+    Details that are no JSON stay as text."""
     ts = F.timestamp_millis(F.col("timestamp"))
     doc = F.struct(
         F.col("cluster_id"),
         event_time_text(ts).alias("timestamp"),
         F.col("type"),
-        F.parse_json(F.col("details_json")).alias("details"),
+        F.coalesce(F.try_parse_json("details_json"), F.col("details_json").cast("variant")).alias("details"),
     )
     return events.withColumns({"event_ts": ts, "event_time_text": event_time_text(ts), "event_json": F.to_json(doc)})
 

@@ -48,14 +48,18 @@ def lookup(
     return j.withColumns(out).drop("_hit")
 
 
-def duplicate_keys(df: DataFrame, key_text: Column, within: Sequence[Column], lookup_name: str) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: Sequence[str], within: Sequence[Column], lookup_name: str) -> DataFrame:
     """Keys occurring more than once within a lookup file, with how many rows
-    and how many distinct whole rows they have."""
+    and how many distinct whole rows they have. ``key_text`` shows the parts of
+    a key joined by a bar."""
     whole = F.struct(*[F.col(c) for c in df.columns])
-    g = df.groupBy(*within, key_text.alias("key_text")).agg(
+    parts = [F.col(c).alias(f"_key_{c}") for c in key]
+    key_text = F.col(f"_key_{key[0]}") if len(key) == 1 else F.concat_ws("|", *[f"_key_{c}" for c in key])
+    g = df.groupBy(*within, *parts).agg(
         F.count("*").alias("rows"), F.count_distinct(whole).alias("distinct_rows")
     )
-    return g.filter(F.col("rows") > 1).withColumn("lookup", F.lit(lookup_name))
+    repeated = g.filter(F.col("rows") > 1).withColumns({"key_text": key_text, "lookup": F.lit(lookup_name)})
+    return repeated.drop(*[f"_key_{c}" for c in key])
 
 
 def lookup_misses(df: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -59,7 +59,8 @@ def event_poll_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     events = page_events(pages)
     first = events.groupBy(*EVENT_ID).agg(F.min(F.struct("polled_at", "poll_id")).alias("_first"))
-    ev = events.join(first, list(EVENT_ID))
+    first = first.select("_first", *[F.col(c).alias(f"_{c}") for c in EVENT_ID])
+    ev = events.join(first, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_ID])
     repeated = F.struct("polled_at", "poll_id") > F.col("_first")
     counts = ev.groupBy("poll_id").agg(F.count("*").alias("events"), F.count_if(repeated).alias("repeated_events"))
     out = per_poll.join(counts, "poll_id", "left")

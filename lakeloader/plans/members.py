@@ -33,6 +33,7 @@ from lakeloader.operators.history import (
     load_all,
     neighbours,
     replay_batches,
+    stamp_touched,
 )
 from lakeloader.sources.workspace import materialize
 
@@ -244,7 +245,7 @@ def silver_insert_members(spark: SparkSession, source_dir: str) -> DataFrame:
     first = stage_members(raw.filter(F.col("landed_at") < F.lit(SPLIT_DATE).cast("timestamp")))
     second = stage_members(raw)
     appended = second.join(first.select("member_id", "row_hash"), ["member_id", "row_hash"], "left_anti")
-    return first.unionByName(appended).select(*SILVER_COLUMNS)
+    return guarded(first.unionByName(appended)).select(*SILVER_COLUMNS)
 
 
 def silver_truncate_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +255,9 @@ def silver_truncate_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_members(batch).select(*SILVER_COLUMNS)
 
 
-def apply_refresh(history: DataFrame, refresh: DataFrame, spec: HistorySpec = SPEC) -> DataFrame:
+def apply_refresh(
+    history: DataFrame, refresh: DataFrame, spec: HistorySpec = SPEC, stamp: Stamp | None = None
+) -> DataFrame:
     """Apply refresh rows as a full snapshot at T, their greatest effective time.
 
     A member live at T but absent from the refresh gets a delete at T carrying
@@ -278,7 +281,9 @@ def apply_refresh(history: DataFrame, refresh: DataFrame, spec: HistorySpec = SP
     steady = history.join(changed, key, "left_anti")
     redo = history.join(changed, key, "left_semi").withColumn("_staged", F.lit(False))
     redo = redo.unionByName(new.select(*redo.columns))
-    redo = close_intervals(redo, spec, FIRST_IS_INSERT, extra_order=["_staged"]).drop("_staged")
+    redo = close_intervals(redo, spec, FIRST_IS_INSERT, extra_order=["_staged"])
+    if stamp is not None:
+        redo = stamp_touched(redo, stamp)
     return steady.unionByName(redo.select(*steady.columns))
 
 
@@ -288,7 +293,7 @@ def silver_cdc_refresh_members(spark: SparkSession, source_dir: str) -> DataFram
     ordinary, refresh_rows = split_refresh(read_changes(spark, source_dir))
     base = materialize(load_all(stage_members(ordinary), SPEC, LAST_IS_INSERT, STAMP))
     refresh = stage_members(refresh_rows)
-    return apply_refresh(base, refresh).select(*SILVER_COLUMNS)
+    return guarded(apply_refresh(base, refresh, stamp=LATER)).select(*SILVER_COLUMNS)
 
 
 def delivery_order(raw: DataFrame) -> DataFrame:

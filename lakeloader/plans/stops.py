@@ -93,9 +93,9 @@ def duplicate_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys repeated within a lookup file, for both lookups."""
     stops = _read(spark, source_dir, "stops")
     times = _read(spark, source_dir, "stop_times")
-    a = duplicate_keys(stops, F.col("stop_id"), [F.col("file_name")], "stops")
+    a = duplicate_keys(stops, ["stop_id"], [F.col("file_name")], "stops")
     b = duplicate_keys(
-        times, F.concat_ws("|", "trip_id", "stop_sequence"), [F.lit(None).cast("string").alias("file_name")], "stop_times"
+        times, ["trip_id", "stop_sequence"], [F.lit(None).cast("string").alias("file_name")], "stop_times"
     )
     cols = ["lookup", "file_name", "key_text", "rows", "distinct_rows"]
     return a.select(*cols).unionByName(b.select(*cols))

@@ -18,7 +18,7 @@ FULL_ROW_GROUP = 1_048_576
 
 def row_group_health_of(groups: DataFrame, target: int = FULL_ROW_GROUP) -> DataFrame:
     """Per table and partition: row groups and their sizes against a full row group."""
-    return groups.groupBy("table_name", "partition").agg(
+    return groups.where("row_group is not null").groupBy("table_name", "partition").agg(
         F.count("*").alias("row_groups"),
         F.min("rows").alias("min_rows"),
         F.max("rows").alias("max_rows"),

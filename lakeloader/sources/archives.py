@@ -61,7 +61,9 @@ def _unpacker():
     """Worker-side unpacking. Everything it uses is local or from the standard
     library and pyarrow, so workers need not import this package."""
     import io
+    import lzma
     import zipfile
+    import zlib
 
     schema = pa.schema(
         [
@@ -73,8 +75,8 @@ def _unpacker():
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
-            out = []
-            for row in rb.to_pylist():
+            for i in range(rb.num_rows):
+                row, out = rb.slice(i, 1).to_pylist()[0], []
                 base = {"prefix": row["prefix"], "archive_path": row["archive_path"], "folder": row["folder"]}
                 try:
                     with zipfile.ZipFile(io.BytesIO(row["content"] or b"")) as zf:
@@ -84,18 +86,20 @@ def _unpacker():
                             data = zf.read(info)
                             out.append(base | {"member_name": info.filename, "member_bytes": len(data),
                                                "lines": data.count(b"\n"), "data": data, "error": None})
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
-                    out.append(base | {"member_name": None, "member_bytes": None, "lines": None, "data": None,
-                                       "error": f"{type(exc).__name__}: {exc}"})
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema=schema)
+                except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, RuntimeError, OSError, EOFError, ValueError) as exc:
+                    # RuntimeError: encrypted members and unknown compression.
+                    out = [base | {"member_name": None, "member_bytes": None, "lines": None, "data": None,
+                                   "error": f"{type(exc).__name__}: {exc}"}]
+                if out:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return unpack
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
     """One row per member of each archive (name, uncompressed size, newline
-    count, bytes); an archive that cannot be read gives one row with ``error``."""
+    count, bytes); an archive of which any part cannot be read gives one row with
+    ``error`` and no members."""
     src = archives.select("prefix", "archive_path", "folder", "content")
     n = max(1, archives.sparkSession.sparkContext.defaultParallelism)
     return src.repartition(n, "archive_path").mapInArrow(_unpacker(), MEMBER_SCHEMA)

@@ -22,12 +22,14 @@ CORRUPT = "_corrupt_record"
 
 
 def field_count(line: str | Column, spec: FileSpec) -> Column:
-    """Number of fields a line gives: delimiters outside quoted values, plus one."""
+    """Number of fields a line gives: delimiters outside quoted values, plus one.
+
+    A quote opens a value only at its start; elsewhere it is a plain character."""
     c = F.col(line) if isinstance(line, str) else line
     q, e = re.escape(spec.quote), re.escape(spec.escape)
-    quoted = f"{q}(?:[^{q}{e}]|{e}.)*{q}"
-    bare = F.regexp_replace(c, quoted, "")
     d = spec.delimiter
+    quoted = f"(?s)(^|{re.escape(d)}){q}(?:[^{q}{e}]++|{e}.)*+{q}"
+    bare = F.regexp_replace(c, quoted, "$1")
     return (F.length(bare) - F.length(F.replace(bare, F.lit(d), F.lit("")))) / F.lit(len(d)) + 1
 
 

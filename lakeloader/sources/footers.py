@@ -41,6 +41,9 @@ def _footer_reader():
                 else:
                     fs, inner = pafs.FileSystem.from_uri(path)
                     meta = pq.ParquetFile(fs.open_input_file(inner)).metadata
+                if not meta.num_row_groups:
+                    out.append({"path": path, "file_bytes": row["length"], "row_group": None, "rows": 0,
+                                "compressed_bytes": 0, "uncompressed_bytes": 0})
                 for i in range(meta.num_row_groups):
                     g = meta.row_group(i)
                     comp = sum(g.column(j).total_compressed_size for j in range(g.num_columns))
@@ -60,7 +63,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def row_groups(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """One row per row group of every Parquet file of each named table, with
-    the table name and its Hive-style partition folder (NULL if unpartitioned)."""
+    the table name and its Hive-style partition folder (NULL if unpartitioned).
+    A file without row groups gives one row with a NULL ``row_group``."""
     frames = []
     for name, path in tables.items():
         root = path.rstrip("/")
