@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloader.llm.frames import add_text_columns, read_table
+from lakeloader.llm.frames import add_text_columns, portions, read_table
 from lakeloader.sources.workspace import materialize
 
 WINDOW = 13
@@ -71,7 +71,7 @@ def shingle_frequencies(docs: DataFrame, items: list[tuple[str, str]]) -> Counte
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, found = sent.value, Counter()
-        for batch in batches:
+        for batch in portions(batches):
             for text in batch.column("text").to_pylist():
                 found.update(wanted.intersection(shingles(words(text))))
         keys = [b" ".join(s) for s in found]

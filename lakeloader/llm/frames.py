@@ -13,12 +13,20 @@ from lakeloader.sources.workspace import run_folder
 
 #: Rows of narrow keys that a join may send to every executor (tens of MB).
 BROADCAST_ROWS = 1_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Batches in slices, so that a task holds few texts as Python strings at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def add_text_columns(
     df: DataFrame,
     make: Callable[[], Callable[[list], list[list]]],
@@ -40,7 +48,7 @@ def add_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = make()
-        for batch in batches:
+        for batch in portions(batches):
             values = fn(batch.column(text_col).to_pylist())
             arrays = [batch.column(n) for n in names]
             arrays += [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, (_, _, t) in zip(values, columns)]
@@ -52,10 +60,16 @@ def add_text_columns(
 
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh table in the cluster's shared folder and read
-    back: computed once, with a known size, and safe when executors are lost."""
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back: computed once, with a known size, and safe when executors are lost.
+    Once it is written, the shuffle files it was made from are let go."""
+    spark = df.sparkSession
+    path, before = run_folder(spark, job), spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

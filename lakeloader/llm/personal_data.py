@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloader.llm.fitting import fit_logistic
-from lakeloader.llm.frames import add_text_columns, read_table
+from lakeloader.llm.frames import add_text_columns, portions, read_table
 
 #: In the order in which spans of one start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
@@ -167,7 +167,7 @@ def train(docs: DataFrame) -> SpanClassifier:
     reaches the driver is one count per vote pattern, a few hundred at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             seen: Counter = Counter()
             for text in batch.column("text").to_pylist():
                 if text and MARKS.search(text):

@@ -7,7 +7,8 @@ frequent ones last, is cut into fragments:
 1. Texts of similar length use the same cut, into more fragments than linked
    texts can differ in shingles. So linked texts agree on at least one whole
    fragment, and sharing a fragment's hash proposes them to each other.
-2. Texts connected by shared fragments form a group. Within a group, overlaps
+2. Texts connected by shared fragments form a group, unless their sizes or how
+   their shingles spread over the order rule a link out. Within a group, overlaps
    are counted for each fragment separately and summed per pair. Large groups
    are dealt into blocks, and each pair of blocks is one task.
 
@@ -29,12 +30,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloader.llm.components import connected_components
-from lakeloader.llm.frames import read_table, saved, sized
+from lakeloader.llm.frames import portions, read_table, saved, sized
 
 U = np.uint64
 ODD = U(0x9E3779B97F4A7C15)
 #: Shingles that stand last in the global order, at most so many (512 KB).
 FREQUENT = 65_536
+#: So many sets sharing a fragment are compared pair by pair at once.
+FEW = 4
 #: Shingles of one block of a group.
 BLOCK_SHINGLES = 1_000_000
 
@@ -163,11 +166,11 @@ def frequent_shingles(docs: DataFrame, n: int, most: int = FREQUENT) -> np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion, held = [np.empty(0, np.uint64)], 0
-        for batch in batches:
+        for batch in portions(batches):
             for text in batch.column("text").to_pylist():
                 portion.append(shingle_set(text, n))
                 held += len(portion[-1])
-                if held > 4_000_000:
+                if held > 2_000_000:
                     yield counted(portion)
                     portion, held = [np.empty(0, np.uint64)], 0
         yield counted(portion)
@@ -177,17 +180,23 @@ def frequent_shingles(docs: DataFrame, n: int, most: int = FREQUENT) -> np.ndarr
     return np.sort(top["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 256 ranges of the order, up to 255.
+    Two sets differ in at least as many shingles as their profiles do."""
+    return np.minimum(np.bincount((shingles >> U(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
 def text_sets(docs: DataFrame, n: int, id_cols: list[str]) -> DataFrame:
-    """``id_cols`` with ``set`` (equal for equal sets, null for the empty one) and ``n_shingles``."""
+    """``id_cols`` with ``set`` (equal for equal sets, null for the empty one), ``n_shingles`` and ``profile``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_set(t, n) for t in batch.column("text").to_pylist()]
             arrays = [batch.column(c) for c in id_cols]
-            arrays += [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, [*id_cols, "set", "n_shingles"])
+            arrays += [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([profile(s) for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, [*id_cols, "set", "n_shingles", "profile"])
 
-    schema = docs.select(*id_cols).schema.add("set", "long").add("n_shingles", "long")
+    schema = docs.select(*id_cols).schema.add("set", "long").add("n_shingles", "long").add("profile", "binary")
     return docs.select(*id_cols, "text").mapInArrow(run, schema)
 
 
@@ -196,7 +205,7 @@ def fragment_keys(docs: DataFrame, n: int, cuts: Cuts, frequent: np.ndarray) ->
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             done: dict[int, np.ndarray] = {}
             for text in batch.column("text").to_pylist():
                 s = shingle_set(text, n)
@@ -257,7 +266,7 @@ def _with_shingles(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches):
             nodes = batch.column("node").to_pylist()
             new = [i for i, node in enumerate(nodes) if not (node in seen or seen.add(node))]
             batch = batch.take(pa.array(new, pa.int64()))
@@ -272,14 +281,47 @@ def _with_shingles(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
     return rows.select("node", "component", "text").mapInArrow(run, "node bigint, component bigint, shingles binary")
 
 
+def proposals(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that connect all sets which may be linked.
+
+    Few sets share most fragments. All their pairs are listed, and those whose
+    sizes and profiles rule a link out are dropped. Where more than
+    ``FEW`` sets share a fragment, each is tied to the next instead, so pairs
+    never grow with the square of their number."""
+    holders = Window.partitionBy("key")
+    shared = keys.withColumn("n", F.count("*").over(holders)).where("n > 1")
+    ordered = holders.orderBy("set")
+    before = F.array(*[F.lag("set", i).over(ordered) for i in range(1, FEW)])
+    pairs = shared.select(F.col("set").alias("a"), "n", before.alias("before"))
+    pairs = pairs.select("a", (F.col("n") <= FEW).alias("few"), F.explode(F.when(F.col("n") <= FEW, F.col("before")).otherwise(F.slice("before", 1, 1))).alias("b"))
+    pairs = pairs.where("a <> b").groupBy("a", "b").agg(F.min("few").alias("few"))
+    pairs = saved(pairs, "shared_fragments")
+    profiles = saved(sets.where("`set` is not null").groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("profile").alias("profile")), "profiles")
+    tested = pairs.where("few").join(_renamed(profiles, "a"), "a").join(_renamed(profiles, "b"), "b")
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 10_000):
+            size = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in ("profile_a", "profile_b"))
+            # A full range counts as 255 or more; its difference is left out.
+            apart = np.where((a == 255) | (b == 255), 0, np.abs(a - b)).sum(axis=1)
+            keep = (100 + percent) * apart <= (100 - percent) * size
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    linkable = tested.select("a", "b", "n_a", "n_b", "profile_a", "profile_b").mapInArrow(possible, "a bigint, b bigint")
+    return linkable.union(pairs.where("not few").select("a", "b"))
+
+
+def _renamed(profiles: DataFrame, side: str) -> DataFrame:
+    return profiles.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("profile").alias(f"profile_{side}"))
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
     """(node, component) for every set that is linked to another one. ``sets``
     holds ``doc_id``, ``text_id`` and ``set`` of every row of ``docs``."""
     frequent = frequent_shingles(docs, n)
     keys = fragment_keys(docs, n, Cuts(percent / 100), frequent)
-    least = F.min("set").over(Window.partitionBy("key").orderBy("set"))
-    near = keys.select(F.col("set").alias("a"), least.alias("b")).where("a <> b")
-    groups = connected_components(near)
+    groups = connected_components(proposals(keys, sets, percent))
 
     chosen = sets.groupBy("set").agg(F.min(F.struct("doc_id", "text_id")).alias("row"), F.max("n_shingles").alias("n_shingles"))
     chosen = saved(chosen.join(sized(groups), F.col("set") == F.col("node")).drop("set"), "shingle_groups")
