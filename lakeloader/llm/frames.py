@@ -13,7 +13,12 @@ from lakeloader.sources.workspace import run_folder
 
 #: Rows of narrow keys that a join may send to every executor (tens of MB).
 BROADCAST_ROWS = 1_000_000
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Set while a table is written: shuffle files go once they are used, and Python
+#: workers get few texts at a time, which bounds the memory on both sides.
+WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -62,13 +67,15 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh table in the cluster's shared folder and read
     back: computed once, with a known size, and safe when executors are lost.
     Once it is written, the shuffle files it was made from are let go."""
-    spark = df.sparkSession
-    path, before = run_folder(spark, job), spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job)
+    before = {name: spark.conf.get(name) for name in WHILE_SAVING}
+    for name, value in WHILE_SAVING.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

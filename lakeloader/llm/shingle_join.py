@@ -38,8 +38,8 @@ ODD = U(0x9E3779B97F4A7C15)
 FREQUENT = 65_536
 #: So many sets sharing a fragment are compared pair by pair at once.
 FEW = 4
-#: Shingles of one block of a group.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles of one block of a group. A task compares two blocks, in about 100 MB.
+BLOCK_SHINGLES = 500_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -226,12 +226,17 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) ->
     Overlaps of one set with all later ones are counted over the shingles of
     one fragment of the order at a time and summed."""
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    _, number, times = np.unique(values, return_inverse=True, return_counts=True)
-    first = np.concatenate([[0], np.cumsum(times)[:-1]])
-    holders = owner[order]
+    values = values[order]
+    new = np.concatenate([[True], values[1:] != values[:-1]])
+    del values
+    number = np.empty(len(order), dtype=np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    first = np.flatnonzero(new)
+    times = np.diff(first, append=len(order))
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order, new
     label = np.arange(len(sets))
     at = np.concatenate([[0], np.cumsum(sizes)])
     for i in range(len(sets)):
