@@ -280,3 +280,37 @@ SELECT change_seq, member_id, op, changed_at, file_name, landed_at,
   CASE WHEN member_id IS NULL THEN 'member_id is NULL' ELSE 'changed_at does not parse' END AS reason
 FROM member_changes
 WHERE member_id IS NULL OR try_strptime(changed_at, '%Y-%m-%d %H:%M:%S.%g') IS NULL"""
+
+MEMBER_CHANGES_UNUSABLE_BY_FILE_SQL = """
+WITH judged AS (
+  SELECT file_name, landed_at, member_id IS NULL AS no_id,
+    try_strptime(changed_at, '%Y-%m-%d %H:%M:%S.%g') IS NULL AS bad_time
+  FROM member_changes
+)
+SELECT file_name, landed_at, count(*) AS total_rows, count(*) FILTER (WHERE no_id) AS no_member_id,
+  count(*) FILTER (WHERE bad_time) AS bad_changed_at, count(*) FILTER (WHERE no_id OR bad_time) AS unusable_rows,
+  count(*) FILTER (WHERE no_id OR bad_time) / count(*) AS unusable_share
+FROM judged GROUP BY file_name, landed_at"""
+
+WEEKLY_MEMBERSHIP_MOVEMENT_SQL = (
+    _HISTORY
+    + """, weeks AS (
+  SELECT CAST(d AS DATE) AS week_start, d - INTERVAL 1 MILLISECOND AS opens, d + INTERVAL 7 DAY - INTERVAL 1 MILLISECOND AS closes
+  FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-06-25', INTERVAL 7 DAY) t(d)
+), opening AS (
+  SELECT week_start, member_id, plan_code FROM weeks JOIN history ON record_type <> 'D' AND opens BETWEEN effective_dttm AND expiry_dttm
+), closing AS (
+  SELECT week_start, member_id, plan_code FROM weeks JOIN history ON record_type <> 'D' AND closes BETWEEN effective_dttm AND expiry_dttm
+), moved AS (
+  SELECT coalesce(o.week_start, c.week_start) AS week_start, count(o.member_id) AS opening_members,
+    count(*) FILTER (WHERE o.member_id IS NULL) AS joined_members, count(*) FILTER (WHERE c.member_id IS NULL) AS left_members,
+    count(*) FILTER (WHERE o.member_id = c.member_id AND o.plan_code IS DISTINCT FROM c.plan_code) AS plan_switches,
+    count(c.member_id) AS closing_members
+  FROM opening o FULL JOIN closing c ON o.week_start = c.week_start AND o.member_id = c.member_id GROUP BY 1
+)
+SELECT w.week_start, w.week_start + 6 AS week_end, week(w.week_start) AS week_of_year, year(w.week_start + 89) AS fiscal_year,
+  quarter(w.week_start) AS fiscal_quarter, coalesce(opening_members, 0) AS opening_members,
+  coalesce(joined_members, 0) AS joined_members, coalesce(left_members, 0) AS left_members,
+  coalesce(plan_switches, 0) AS plan_switches, coalesce(closing_members, 0) AS closing_members
+FROM weeks w LEFT JOIN moved USING (week_start)"""
+)

@@ -79,6 +79,33 @@ def stop_time_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def seconds_late(observed: F.Column, scheduled: F.Column) -> F.Column:
+    """Seconds from the scheduled time of day (HH:MM:SS, may pass 24:00) to the
+    observed one (UTC), at most half a day either way; NULL if unreadable."""
+    parts = F.split(F.when(scheduled.rlike("^[0-9]{2}:[0-5][0-9]:[0-5][0-9]$"), scheduled), ":")
+    planned = parts[0].cast("int") * 3600 + parts[1].cast("int") * 60 + parts[2].cast("int")
+    return F.pmod(F.unix_seconds(observed) - planned + 43_200, F.lit(86_400)) - 43_200
+
+
+def stop_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late vehicles arrive at each scheduled stop. Arrivals without a
+    timetable row share the stop NOT FOUND."""
+    arrivals = one_per_key(
+        _read(spark, source_dir, "arrivals").select("arrival_id", "trip_id", "stop_sequence", "observed_at"),
+        ["arrival_id"], ["trip_id", "stop_sequence", "observed_at"],
+    )
+    table = timetable_lookup(_read(spark, source_dir, "stop_times"))
+    timed = lookup(arrivals, table, ["trip_id", "stop_sequence"], {"arrival_time": "scheduled_arrival", "stop_id": "scheduled_stop_id"})
+    delay = timed.withColumn("delay", seconds_late(F.col("observed_at"), F.col("scheduled_arrival")))
+    per_stop = delay.groupBy("scheduled_stop_id").agg(
+        F.count("*").alias("arrivals"), F.avg("delay").alias("mean_delay"),
+        F.percentile("delay", F.lit(0.5)).alias("median_delay"), F.max("delay").alias("max_delay"),
+    )
+    names = merged_stop_lookup(_read(spark, source_dir, "stops")).withColumnRenamed("stop_id", "scheduled_stop_id")
+    named = lookup(per_stop, names, ["scheduled_stop_id"], {"stop_name": "stop_name"})
+    return named.select("scheduled_stop_id", "stop_name", "arrivals", "mean_delay", "median_delay", "max_delay")
+
+
 def lookup_misses_stops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per stop_id that no stop file (main or backup) knows."""
     return lookup_misses(_read(spark, source_dir, "arrivals"), _read(spark, source_dir, "stops"), "stop_id")

@@ -50,3 +50,24 @@ UNION ALL
 SELECT 'stop_times', NULL, concat_ws('|', trip_id, stop_sequence), count(*),
   count(DISTINCT (trip_id, stop_sequence, arrival_time, departure_time, stop_id))
 FROM stop_times GROUP BY trip_id, stop_sequence HAVING count(*) > 1"""
+
+
+STOP_PUNCTUALITY_SQL = (
+    _MERGED
+    + """, t AS (
+  SELECT * FROM stop_times
+  QUALIFY row_number() OVER (PARTITION BY trip_id, stop_sequence ORDER BY arrival_time, departure_time, stop_id) = 1
+), timed AS (
+  SELECT CASE WHEN t.trip_id IS NULL THEN 'NOT FOUND' ELSE t.stop_id END AS scheduled_stop_id,
+    CASE WHEN regexp_full_match(t.arrival_time, '[0-9]{2}:[0-5][0-9]:[0-5][0-9]') THEN
+      CAST(floor(epoch(a.observed_at)) AS BIGINT) % 86400 - CAST(t.arrival_time[1:2] AS INT) * 3600
+      - CAST(t.arrival_time[4:5] AS INT) * 60 - CAST(t.arrival_time[7:8] AS INT) END AS raw
+  FROM (SELECT DISTINCT arrival_id, trip_id, stop_sequence, observed_at FROM arrivals) a
+  LEFT JOIN t ON a.trip_id = t.trip_id AND a.stop_sequence = t.stop_sequence
+), late AS (
+  SELECT scheduled_stop_id, ((raw + 43200) % 86400 + 86400) % 86400 - 43200 AS delay FROM timed
+)
+SELECT l.scheduled_stop_id, CASE WHEN any_value(m.stop_id) IS NULL THEN 'NOT FOUND' ELSE any_value(m.stop_name) END AS stop_name,
+  count(*) AS arrivals, avg(delay) AS mean_delay, median(delay) AS median_delay, max(delay) AS max_delay
+FROM late l LEFT JOIN merged m ON l.scheduled_stop_id = m.stop_id GROUP BY l.scheduled_stop_id"""
+)

@@ -37,6 +37,35 @@ def test_left_out_rows(spark, scale):
     assert_same(cluster_events.event_poll_summary(spark, d), d, cluster_events_sql.EVENT_POLL_SUMMARY_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1", "odd"])
+def test_movement_and_punctuality(spark, scale):
+    from lakeloader.plans import member_reference_sql, member_reports
+
+    from .conftest import data_dir
+
+    d = data_dir(scale)
+    assert_same(stops.stop_punctuality(spark, d), d, stops_sql.STOP_PUNCTUALITY_SQL)
+    by_file = member_reports.member_changes_unusable_by_file(spark, d)
+    assert_same(by_file, d, member_reference_sql.MEMBER_CHANGES_UNUSABLE_BY_FILE_SQL)
+    weeks = member_reports.weekly_membership_movement(spark, d)
+    assert_same(weeks, d, member_reference_sql.WEEKLY_MEMBERSHIP_MOVEMENT_SQL)
+
+
+def test_movement_of_made_up_members(spark):
+    from lakeloader.plans.member_reports import movement_per_week
+
+    history = spark.sql("""
+        SELECT member_id, plan_code, record_type, CAST(a AS timestamp_ntz) AS effective_dttm, CAST(b AS timestamp_ntz) AS expiry_dttm FROM VALUES
+          (1, 'A', 'I', '2023-12-01 00:00:00', '2024-01-07 23:59:59.998'),
+          (1, NULL, 'U', '2024-01-07 23:59:59.999', '9999-12-31 00:00:00'),
+          (2, 'A', 'I', '2024-01-08 00:00:00', '2024-01-09 00:00:00'),
+          (2, 'A', 'D', '2024-01-09 00:00:00.001', '9999-12-31 00:00:00'),
+          (3, 'B', 'I', '2024-01-10 00:00:00', '9999-12-31 00:00:00')
+        AS t(member_id, plan_code, record_type, a, b)""")
+    rows = movement_per_week(history, "2024-01-01", "2024-01-08").orderBy("week_start").collect()
+    assert [tuple(r)[5:] for r in rows] == [(1, 0, 0, 1, 1), (1, 1, 0, 0, 2)]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
