@@ -331,6 +331,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block: int
     chosen = sets.groupBy("set").agg(F.min(F.struct("doc_id", "text_id")).alias("row"), F.max("n_shingles").alias("n_shingles"))
     chosen = saved(chosen.join(sized(groups), F.col("set") == F.col("node")).drop("set"), "shingle_groups")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = sized(saved(blocks, "group_blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != own)
     dealt = (
@@ -339,6 +340,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block: int
         .withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
         .withColumn("own", F.coalesce(own, F.lit(0)))
         .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
+        # Dealt out by group alone, as a join may leave them, all blocks of a group would share a task.
+        .repartition("component", "i", "j")
     )
     return connected_components(dealt.groupBy("component", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint"))
 
