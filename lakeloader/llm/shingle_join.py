@@ -223,8 +223,9 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) ->
     """For each set, the first set of its class: sets are linked when
     100 * overlap >= percent * union, classes are what links connect.
 
-    Overlaps of one set with all later ones are counted over the shingles of
-    one fragment of the order at a time and summed."""
+    A class grows from its first set: each member is compared with the sets that
+    have no class yet. Their overlaps are counted over the shingles of one
+    fragment of the order at a time and summed."""
     sizes = np.array([len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
@@ -235,24 +236,37 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) ->
     number[order] = np.cumsum(new, dtype=np.int32) - 1
     first = np.flatnonzero(new)
     times = np.diff(first, append=len(order))
+    times[times == 1] = 0  # held by one set only: no overlap
     holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     del order, new
-    label = np.arange(len(sets))
     at = np.concatenate([[0], np.cumsum(sizes)])
-    for i in range(len(sets)):
-        mine = number[at[i] : at[i + 1]]
-        mine = mine[times[mine] > 1]
-        overlap = np.zeros(len(sets), dtype=np.int64)
-        for part in np.array_split(mine, min(fragments, max(1, int(times[mine].sum()) // 100_000))):
-            if len(part):
-                long = times[part]
-                places = np.repeat(first[part] - np.concatenate([[0], np.cumsum(long)[:-1]]), long) + np.arange(long.sum())
-                overlap += np.bincount(holders[places], minlength=len(sets))
-        linked = 100 * overlap >= percent * (sizes + sizes[i] - overlap)
-        linked[i] = True
-        classes = np.unique(label[linked])
-        if len(classes) > 1:
-            label[np.isin(label, classes)] = classes[0]
+    label = np.full(len(sets), -1)
+    listed = left = len(sets)
+    for root in range(len(sets)):
+        if label[root] >= 0:
+            continue
+        label[root] = root
+        left -= 1
+        members = [root]
+        while members and left:
+            i = members.pop()
+            if 2 * left <= listed:  # forget the sets that have a class
+                kept = np.concatenate([[0], np.cumsum(label[holders] < 0)])
+                holders = holders[label[holders] < 0]
+                first, times = kept[first], kept[first + times] - kept[first]
+                listed = left
+            mine = number[at[i] : at[i + 1]]
+            mine = mine[times[mine] > 0]
+            overlap = np.zeros(len(sets), dtype=np.int64)
+            for part in np.array_split(mine, min(fragments, max(1, int(times[mine].sum()) // 100_000))):
+                if len(part):
+                    long = times[part]
+                    places = np.repeat(first[part] - np.concatenate([[0], np.cumsum(long)[:-1]]), long) + np.arange(long.sum())
+                    overlap += np.bincount(holders[places], minlength=len(sets))
+            linked = np.flatnonzero((label < 0) & (100 * overlap >= percent * (sizes + sizes[i] - overlap)))
+            label[linked] = root
+            left -= len(linked)
+            members += linked.tolist()
     return label
 
 
