@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloader.operators.events import (
     EVENT_ID,
+    LATENESS_MS,
     dedupe_events,
     emit_within_watermark,
     page_events,
@@ -32,6 +33,19 @@ def cluster_event_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def event_feed_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which poll ships which events, when every poll is one run and ships what
+    no earlier run did. ``caught_by_reread`` marks events of an earlier window
+    that only the re-read of its last ten minutes found."""
+    pages = parse_pages(read_pages(spark, source_dir))
+    shipped = ship_events(dedupe_events(page_events(pages), order=("polled_at", "poll_id", "page_no")))
+    windows = pages.groupBy("poll_id").agg(F.min("start_time_ms").alias("window_start_ms"))
+    return shipped.join(windows, "poll_id").select(
+        "poll_id", "cluster_id", "event_ts", "type", "event_time_text",
+        (F.col("timestamp") <= F.col("window_start_ms") + LATENESS_MS).alias("caught_by_reread"),
+    )
+
+
 def skipped_event_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return skipped_pages(parse_pages(read_pages(spark, source_dir)))
 

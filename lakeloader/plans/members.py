@@ -18,7 +18,7 @@ from lakeloader.contract import DETERMINISTIC, RANDOMIZED, ColumnSpec, FileSpec,
 from lakeloader.functions.calendar import date_spine
 from lakeloader.functions.hashing import key_hash, row_hash
 from lakeloader.functions.protect import KeyRing, Principal, classified_view, decrypt_view, encrypt
-from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone, wall_literal
+from lakeloader.functions.timeparse import END_OF_TIME, parse_date, parse_utc_instant, parse_wall, shift_zone, utc_wall, wall_literal
 from lakeloader.operators.conform import is_delete, record_type, require_not_null, split_refresh, with_lineage
 from lakeloader.operators.history import (
     BY_ARRIVAL,
@@ -533,6 +533,31 @@ def gold_delta_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_history(read_changes(spark, source_dir), KeyRing.from_conf(spark, ("retail",))).select(*GOLD_COLUMNS)
 
 
+def gold_delta_members_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold history of changes and backfill loaded in two runs, split by landing time.
+
+    The second run stitches its rows into the stored versions, which all stay.
+    ``record_update_dttm`` is set where a later run than the inserting one
+    changed a member."""
+    keys = KeyRing.from_conf(spark, ("retail",))
+    raw = read_changes(spark, source_dir).unionByName(spark.read.parquet(f"{source_dir}/member_backfill.parquet"))
+    early = F.coalesce(F.col("landed_at") < F.lit(SPLIT_DATE).cast("timestamp"), F.lit(False))
+    first, second = RunContext("gold-load-1", SPLIT_DATE, "member"), RunContext("gold-load-2", RUN.started_at, "member")
+
+    staged = gold_stage(business_members(raw.filter(early)), keys, run=first)
+    stored = load_all(collapse_repeats(staged, SPEC), SPEC, FIRST_IS_INSERT, Stamp(first.run_id, first.started_at))
+    staged = gold_stage(business_members(raw.filter(~early)), keys, run=second)
+    history = apply_batch(materialize(stored), staged, SPEC, FIRST_IS_INSERT, Stamp(second.run_id, second.started_at))
+    history = require_not_null(history, ["member_id", "effective_dttm", "balance"], "gold members")
+    updated = F.when(F.col("record_update_dttm") > F.col("record_insert_dttm"), F.col("record_update_dttm"))
+    return history.select(
+        *[c for c in GOLD_COLUMNS if c not in ("year_month", "plan_key")],
+        utc_wall("record_insert_dttm").alias("record_insert_dttm"),
+        utc_wall(updated).alias("record_update_dttm"),
+        "year_month",
+    )
+
+
 def gold_insert_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append-only gold: batch 1, then every row; rows whose member and payload
     the table already held are skipped. All appended rows are I."""

@@ -106,3 +106,16 @@ def test_a_run_cannot_ship_twice(spark, tmp_path):
     except Exception:
         return
     raise AssertionError("a run id that already shipped must not ship again")
+
+
+def test_each_run_ships_what_no_earlier_run_did(spark):
+    d = data_dir("sf0.01")
+    starts = {}
+    for p in pq.read_table(f"{d}/event_pages.parquet").to_pylist():
+        starts[p["poll_id"]] = min(p["start_time_ms"], starts.get(p["poll_id"], p["start_time_ms"]))
+    want = {}
+    for _, poll, cluster, ts, kind in sorted(usable_events(d), key=lambda e: e[:2]):
+        want.setdefault((cluster, ts, kind), (poll, ts <= starts[poll] + 600_000))
+    rows = cluster_events.event_feed_by_run(spark, d).selectExpr("*", "unix_millis(event_ts) as ms").collect()
+    assert len(rows) == len(want)
+    assert {(r.cluster_id, r.ms, r.type): (r.poll_id, r.caught_by_reread) for r in rows} == want
