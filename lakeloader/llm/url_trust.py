@@ -1,11 +1,14 @@
 """URL filtering by rules and by trust that spreads over links between hosts.
 
 Rules name a host (with its subdomains) and the start of a path; the longest
-that fits decides. Other URLs are judged by their host: trust starts at hosts
-with allowed pages and follows links, distrust starts at hosts with blocked
-pages and follows links backwards (who links to bad hosts is suspect). Both are
-personalised PageRanks over host edges. A host with more distrust than trust is
-blocked; one that neither reaches is allowed.
+that fits decides. Other URLs are judged by their host. Its distrust is the
+chance that a reader who starts there and follows links stops on a blocked page
+(who links to bad hosts is suspect); its trust is the chance that a reader who
+follows links backwards stops on an allowed one. Both are personalised PageRanks
+of the host over host edges, where each page of a host keeps its reader there as
+much as one link leads away. A host is blocked when its distrust is more than
+half and more than its trust, so a few blocked pages on it or on a host beside
+it do not condemn its other pages.
 
 A null URL or one without "://" has an empty host and path and no links. All of
 it is DataFrame work; hosts and edges are never collected.
@@ -71,29 +74,33 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: (kind, host, rank) from seeds (kind, host, rank)
-    over edges (kind, a, b, share), each kind on its own."""
-    start = seeds.withColumn("rank", (1 - DAMPING) * F.col("rank"))
+    """(kind, host, rank): each host's seed (kind, host, rank) plus the ranks that
+    reach it over edges (kind, a, b, share), each kind on its own."""
     ranks = seeds
     for i in range(1, rounds + 1):
         moved = edges.join(ranks.withColumnRenamed("host", "a"), ["kind", "a"])
-        moved = moved.select("kind", F.col("b").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        ranks = start.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        moved = moved.select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+        ranks = seeds.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if i % 4 == 0:
             ranks = saved(ranks, "host_ranks")
     return ranks
 
 
 def host_verdicts(pages: DataFrame) -> DataFrame:
-    """(host, trust, distrust) from pages with host, html and ruled verdict."""
-    judged = pages.where("verdict is not null and host <> ''").groupBy("host", "verdict").agg(F.count("*").alias("n"))
-    total = judged.groupBy("verdict").agg(F.sum("n").alias("total"))
-    seeds = judged.join(total, "verdict").select(F.col("verdict").alias("kind"), "host", (F.col("n") / F.col("total")).alias("rank"))
+    """(host, trust, distrust), both from 0 to 1, from pages with host, html and ruled verdict."""
+    ruled = {k: F.avg(F.when(F.col("verdict") == k, 1.0).otherwise(0.0)).alias(k) for k in ("allow", "block")}
+    own = pages.where("host <> ''").groupBy("host").agg(F.count("*").alias("pages"), *ruled.values())
+    own = own.select("host", "pages", F.expr("stack(2, 'allow', allow, 'block', block) as (kind, own)"))
     edges = saved(host_edges(pages), "host_edges")
     both = edges.withColumn("kind", F.lit("allow")).union(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "links", F.lit("block").alias("kind")))
-    out = both.groupBy("kind", "a").agg(F.sum("links").alias("total"))
-    shares = both.join(out, ["kind", "a"]).select("kind", "a", "b", (F.col("links") / F.col("total")).alias("share"))
+    # A reader stays on a host for some pages before leaving or stopping; per_link sums up these stays.
+    away = both.groupBy("kind", F.col("b").alias("host")).agg(F.sum("links").alias("links"))
+    hosts = own.join(away, ["kind", "host"], "full").na.fill(0)
+    hosts = saved(hosts.withColumn("per_link", DAMPING / (F.col("links") + (1 - DAMPING) * F.col("pages"))), "hosts")
+    seeds = hosts.where("own > 0").select("kind", "host", ((1 - F.col("links") * F.col("per_link")) * F.col("own")).alias("rank"))
+    shares = both.join(hosts.select("kind", F.col("host").alias("b"), "per_link"), ["kind", "b"])
+    shares = shares.select("kind", "a", "b", (F.col("links") * F.col("per_link")).alias("share"))
     ranks = spread(saved(shares, "host_shares"), saved(seeds, "host_seeds"))
     by_kind = {k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)) for k in ("allow", "block")}
     return ranks.groupBy("host").agg(by_kind["allow"].alias("trust"), by_kind["block"].alias("distrust"))
@@ -103,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``pages`` (url, html) with host, path, rule (null if none fits) and verdict."""
     ruled = with_host_and_path(pages).withColumn("__ruled", rule_for(rules))
     hosts = host_verdicts(ruled.select("host", "html", F.col("__ruled.verdict").alias("verdict")))
-    bad = saved(hosts.where("distrust > trust").select("host", F.lit("block").alias("__by_host")), "blocked_hosts")
+    bad = saved(hosts.where("distrust > greatest(trust, 0.5)").select("host", F.lit("block").alias("__by_host")), "blocked_hosts")
     verdict = F.coalesce("__ruled.verdict", "__by_host", F.lit("allow"))
     joined = ruled.join(sized(bad), "host", "left")
     return joined.withColumns({"rule": F.col("__ruled.rule"), "verdict": verdict}).drop("__ruled", "__by_host")

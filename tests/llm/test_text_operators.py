@@ -180,6 +180,14 @@ def test_the_longest_url_rule_wins_and_distrust_spreads(spark):
         5: (None, "block"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow")}
 
 
+def test_a_few_blocked_pages_do_not_block_a_family_of_hosts(spark):
+    paths = {"some.example.net": ["/es/1"] + ["/en/1"] * 3, "clean.example.net": ["/en/1"], "most.example.net": ["/es/1"] * 9 + ["/en/1"]}
+    rows = [(f"http://{host}{path}", "") for host, found in paths.items() for path in found]
+    got = url_trust.judge_urls(spark.createDataFrame(rows, "url string, html string")).where("rule is null")
+    assert {r.host: r.verdict for r in got.collect()} == {
+        "some.example.net": "allow", "clean.example.net": "allow", "most.example.net": "block"}
+
+
 def test_classifiers_on_held_out_labels(spark):
     from tests.conftest import data_dir
 
