@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from lakeloader.llm.frames import read_table, saved, sized
 
 DAMPING = 0.85
-ROUNDS = 12
+#: Ranks are settled when none changes by more than this over four rounds; what is
+#: still to come is then about as small.
+TOLERANCE = 1e-4
 
 
 class Rule(NamedTuple):
@@ -73,16 +75,20 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.union(family).where("a <> b and a <> ''").groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(kind, host, rank): each host's seed (kind, host, rank) plus the ranks that
-    reach it over edges (kind, a, b, share), each kind on its own."""
-    ranks = seeds
-    for i in range(1, rounds + 1):
-        moved = edges.join(ranks.withColumnRenamed("host", "a"), ["kind", "a"])
-        moved = moved.select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = seeds.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % 4 == 0:
-            ranks = saved(ranks, "host_ranks")
+    reach it over edges (kind, a, b, share), each kind on its own, until they settle.
+    They do, as the shares that reach a host sum to at most ``DAMPING``."""
+    ranks, change = seeds, 1.0
+    while change > TOLERANCE:
+        before = ranks
+        for _ in range(4):
+            moved = edges.join(ranks.withColumnRenamed("host", "a"), ["kind", "a"])
+            moved = moved.select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = seeds.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = saved(ranks, "host_ranks")
+        both = ranks.join(before.withColumnRenamed("rank", "old"), ["kind", "host"], "left")
+        change = both.agg(F.max(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0))))).first()[0] or 0.0
     return ranks
 
 

@@ -188,6 +188,12 @@ def test_a_few_blocked_pages_do_not_block_a_family_of_hosts(spark):
         "some.example.net": "allow", "clean.example.net": "allow", "most.example.net": "block"}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    edges = spark.createDataFrame([("block", f"h{i}", f"h{i + 1}", 0.85) for i in range(20)], "kind string, a string, b string, share double")
+    ranks = url_trust.spread(edges, spark.createDataFrame([("block", "h0", 1.0)], "kind string, host string, rank double"))
+    assert {r.host: r["rank"] for r in ranks.collect()} == pytest.approx({f"h{i}": 0.85**i for i in range(21)})
+
+
 def test_classifiers_on_held_out_labels(spark):
     from tests.conftest import data_dir
 
