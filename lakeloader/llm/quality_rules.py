@@ -59,10 +59,16 @@ SORTED_WINDOWS = {
         slice(q_hashes, 1, size(q_hashes) - 2),
         (h, i) -> pmod(xxhash64(h, q_hashes[i + 1], q_hashes[i + 2]), 4611686018427387904 div n_words) * n_words + i)))""",
 }
+#: Whether the windows of two such numbers have the same three words.
+SAME_WORDS = " and ".join(f"get(q_words, cast({{0}} % n_words as int) + {k}) = get(q_words, cast({{1}} % n_words as int) + {k})" for k in range(3))
+#: Positions of windows that occur again. Different windows can share a hash, so the
+#: words decide; one that sorts between two equal windows sends these to the search.
 REPEATED = {
-    "q_repeated": """sort_array(transform(
-        filter(q_sorted, (v, i) -> v div n_words = coalesce(get(q_sorted, i - 1) div n_words, -1)
-                                or v div n_words = coalesce(get(q_sorted, i + 1) div n_words, -1)),
+    "q_repeated": f"""sort_array(transform(
+        filter(q_sorted, (v, i) -> (v div n_words = coalesce(get(q_sorted, i - 1) div n_words, -1)
+                                 or v div n_words = coalesce(get(q_sorted, i + 1) div n_words, -1))
+            and ({SAME_WORDS.format("v", "get(q_sorted, i - 1)")} or {SAME_WORDS.format("v", "get(q_sorted, i + 1)")}
+                 or exists(q_sorted, u -> u <> v and u div n_words = v div n_words and {SAME_WORDS.format("v", "u")}))),
         v -> v % n_words))""",
 }
 COUNTS = {

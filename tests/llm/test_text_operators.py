@@ -130,6 +130,16 @@ def test_rule_counts_equal_plain_python(docs):
         assert (r.n_words, r.n_repeat_words, r.n_dup_lines) == (len(words), len(inside), len(lines) - len(set(lines)))
 
 
+def test_windows_that_share_a_hash_are_not_repeats(spark):
+    # In a text of 50,000 words, the windows "c5499420 x y" and "c22318225 x y" have the same shortened hash.
+    words = [f"w{i}" for i in range(50_000)]
+    for at, word in ((0, "c5499420"), (20_000, "c22318225"), (40_000, "c5499420")):
+        words[at:at + 3] = [word, "x", "y"]
+    once = words[:40_000] + ["other"] + words[40_001:]
+    docs = spark.createDataFrame([(" ".join(words),), (" ".join(once),)], "text string")
+    assert [r.n_repeat_words for r in quality_rules.measure(docs).collect()] == [6, 0]
+
+
 def test_contamination_needs_whole_windows(spark):
     item = " ".join(f"q{i}" for i in range(20))
     texts = [item, "X " * 50 + item.upper(), " ".join(item.split()[:12]), "tiny ITEM!", None, "", "tiny"]
