@@ -9,8 +9,9 @@ frequent ones last, is cut into fragments:
    fragment, and sharing a fragment's hash proposes them to each other.
 2. Texts connected by shared fragments form a group, unless their sizes or how
    their shingles spread over the order rule a link out. Within a group, overlaps
-   are counted for each fragment separately and summed per pair. Large groups
-   are dealt into blocks, and each pair of blocks is one task.
+   are counted over whole sets, or in parts that are summed where the shingles of
+   a text have very many holders. Large groups are dealt into blocks, and each
+   pair of blocks is one task.
 
 Every link is found: nothing is sampled, capped or dropped. Copies (equal sets)
 are one node throughout. Only links that connect the classes leave a task, not
@@ -224,8 +225,9 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) ->
     100 * overlap >= percent * union, classes are what links connect.
 
     A class grows from its first set: each member is compared with the sets that
-    have no class yet. Their overlaps are counted over the shingles of one
-    fragment of the order at a time and summed."""
+    have no class yet. Their overlaps are counted at once, or, from 200,000
+    holders of the member's shingles on, over one part of these at a time and summed,
+    which bounds the memory."""
     sizes = np.array([len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
