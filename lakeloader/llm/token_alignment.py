@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class Aligned:
     text: np.ndarray  # for each occurrence of a stretch: its text,
     stretch: np.ndarray  # and the stretch
     sizes: np.ndarray  # (tokens of the first, of the second tokenizer, groups, links) x stretches
-    groups: list[str]  # of each stretch, as text
+    tokens: tuple[np.ndarray, ...]  # ids of both tokenizers, how many each group has, and its stretch
     pairs: np.ndarray  # linked ids, by stretch
     links: np.ndarray  # how often they are linked in it
     first: np.ndarray  # where the pairs of a stretch begin
@@ -67,6 +68,20 @@ class Aligned:
         held = np.unique(text * max(len(pairs), 1) + number[spread(self.first, self.n_pairs, self.stretch)])
         return pairs, np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
 
+    def groups(self) -> list[str]:
+        """The groups of each text, as ``a1,a2|b1;a3|b2,b3``."""
+        a, b, in_a, in_b, of = (v.tolist() for v in self.tokens)
+        a, b = list(map(str, a)), list(map(str, b))
+        stretches: list[list[str]] = [[] for _ in range(len(self.n_pairs))]
+        i = j = 0
+        for s, k, m in zip(of, in_a, in_b):
+            stretches[s].append(f"{a[i]}|{b[j]}" if k == m == 1 else f"{','.join(a[i : i + k])}|{','.join(b[j : j + m])}")
+            i, j = i + k, j + m
+        parts = list(map(";".join, stretches))
+        ends = np.cumsum(np.bincount(self.text, minlength=self.n_texts)).tolist()
+        found = [parts[s] for s in self.stretch.tolist()]
+        return [";".join(found[start:end]) for start, end in zip([0, *ends], ends)]
+
 
 class Aligner:
     def __init__(self, tokenizer_json: str, piece_model: bytes):
@@ -101,10 +116,10 @@ class Aligner:
             own = [[] if broken.intersection(o) else o for o in own]
             b_ids = [[] if i in broken else ids for i, ids in enumerate(b_ids)]
         a_ids = [[] if i in broken else self.encode(" " + s) for i, s in enumerate(names)]
-        stretch = np.fromiter((s for o in own for s in o), np.int64)
+        stretch = np.fromiter(chain.from_iterable(own), np.int64)
         text = np.repeat(np.arange(len(own)), [len(o) for o in own])
 
-        (a, n_a), (b, n_b) = ((np.fromiter((i for ids in c for i in ids), np.int64), np.fromiter(map(len, c), np.int64, len(c))) for c in (a_ids, b_ids))
+        (a, n_a), (b, n_b) = ((np.fromiter(chain.from_iterable(c), np.int64), np.fromiter(map(len, c), np.int64, len(c))) for c in (a_ids, b_ids))
         a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends = np.intersect1d(a_end, b_end, assume_unique=True)
         a_group, b_group = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end)
@@ -120,7 +135,7 @@ class Aligner:
         mine = np.repeat(np.arange(len(a_of)), b_times[a_of])
         n_pairs = np.bincount(of[a_of[mine]], minlength=len(names))
         return Aligned(
-            len(texts), text, stretch, sizes.astype(np.int64), self._texts(a, b, in_a, in_b, of, len(names)),
+            len(texts), text, stretch, sizes.astype(np.int64), (a, b, in_a, in_b, of),
             packed(a_id[mine], b_id[partner]), a_n[mine] * b_n[partner], np.cumsum(n_pairs) - n_pairs, n_pairs,
         )
 
@@ -129,17 +144,6 @@ class Aligner:
         keys, times = np.unique(packed(group, ids), return_counts=True)
         return keys >> 32, keys & 0xFFFFFFFF, times
 
-    @staticmethod
-    def _texts(a, b, in_a, in_b, of, n: int) -> list[str]:
-        """``a1,a2|b1;a3|b2,b3`` for each stretch."""
-        a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        out: list[list[str]] = [[] for _ in range(n)]
-        i = j = 0
-        for s, k, m in zip(of.tolist(), in_a.tolist(), in_b.tolist()):
-            out[s].append(f"{a[i]}|{b[j]}" if k == m == 1 else f"{','.join(a[i : i + k])}|{','.join(b[j : j + m])}")
-            i, j = i + k, j + m
-        return [";".join(g) for g in out]
-
 
 @lru_cache(maxsize=1)
 def aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
@@ -177,10 +181,7 @@ GROUPS = ("groups", "string", pa.string())
 
 
 def _described(found: Aligned) -> list:
-    own: list[list[str]] = [[] for _ in range(found.n_texts)]
-    for t, s in zip(found.text.tolist(), found.stretch.tolist()):
-        own[t].append(found.groups[s])
-    return [*[found.total(v) for v in found.sizes], [";".join(g) for g in own]]
+    return [*map(found.total, found.sizes), found.groups()]
 
 
 def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes, table_pairs: int = TABLE_PAIRS) -> DataFrame:
