@@ -133,6 +133,11 @@ def ingest_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def shard_of(file_name: str | F.Column) -> F.Column:
+    """The shard in a file name, between its first two underscores; '' where only a time follows."""
+    return F.regexp_extract(file_name, r"^[^_]*_(?!\d{14}(?:\D|$))([^_]*)_", 1)
+
+
 def extract_keys(keys: DataFrame) -> DataFrame:
     """Ids of each key extract (trimmed, as bigint, repeats once) with the
     extract's time from its name."""
@@ -143,8 +148,8 @@ def extract_keys(keys: DataFrame) -> DataFrame:
 
 
 def hard_deletes(bronze: DataFrame, keys: DataFrame) -> DataFrame:
-    """Delete rows for ids live in the latest snapshot not after an extract's
-    time but absent from that extract."""
+    """Delete rows for ids live in their shard's latest snapshot not after an
+    extract's time but absent from that extract."""
     extracts = keys.select("file_name", "landed_at").distinct().withColumn(
         "_t", file_time("file_name", ACCOUNT.file.name_regex, ACCOUNT.file.name_pattern)
     )
@@ -155,7 +160,8 @@ def hard_deletes(bronze: DataFrame, keys: DataFrame) -> DataFrame:
                             F.lit(None).cast("timestamp").alias("landed_at")).unionByName(
         extracts.select("_t", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_snap"), "file_name", "landed_at")
     )
-    w = Window.orderBy("_t", "_kind", "_snap").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = timeline.withColumn("_shard", shard_of(F.coalesce("_snap", "file_name")))
+    w = Window.partitionBy("_shard").orderBy("_t", "_kind", "_snap").rowsBetween(Window.unboundedPreceding, 0)
     paired = timeline.withColumn("_live", F.last("_snap", ignorenulls=True).over(w)).filter(
         (F.col("_kind") == 1) & F.col("_live").isNotNull()
     )
@@ -228,15 +234,10 @@ def snapshot_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def snapshot_history(rows: DataFrame, run: RunContext = RUN, deletes: DataFrame | None = None) -> DataFrame:
+def snapshot_history(rows: DataFrame, run: RunContext = RUN) -> DataFrame:
     """Type-2 history from full snapshots applied in time order. A version
     starts where an id's state differs from the previous snapshot; absence is
-    a delete carrying the payload and file of the version before it.
-
-    ``deletes`` (id, source_timestamp, source_file_name) adds delete rows from
-    key extracts at their extract time; they count like absences."""
-    if deletes is not None:
-        return _history_with_deletes(rows, deletes, run)
+    a delete carrying the payload and file of the version before it."""
     idx = snapshot_index(rows)
     r = rows.join(idx, "source_timestamp")
     w = Window.partitionBy("id").orderBy("k")
@@ -263,56 +264,57 @@ def snapshot_history(rows: DataFrame, run: RunContext = RUN, deletes: DataFrame
     return close_intervals(versions, SNAPSHOT_SPEC, FIRST_IS_INSERT)
 
 
-def _history_with_deletes(rows: DataFrame, deletes: DataFrame, run: RunContext) -> DataFrame:
-    """Snapshot history as a sequence of observations per id: every snapshot
-    row, every absence after a presence, every extract delete. Consecutive
-    observations in the same state collapse; a delete carries the payload of
-    the version before it."""
-    idx = snapshot_index(rows)
-    r = rows.join(idx, "source_timestamp")
-    w = Window.partitionBy("id").orderBy("k")
-    r = r.withColumn("_nk", F.lead("k").over(w))
-    last_k = idx.select(F.max("k")).scalar()
-    present = r.withColumns({"is_delete": F.lit(False), "_kind": F.lit(0)})
-    absent = (
-        r.filter((F.col("_nk").isNull() | (F.col("_nk") > F.col("k") + 1)) & (F.col("k") < last_k))
-        .withColumn("k", F.col("k") + 1)
-        .drop("source_timestamp")
-        .join(idx, "k")
-        .withColumns({"is_delete": F.lit(True), "_kind": F.lit(0), "_from_snapshot": F.lit(True)})
-    )
-    extract = deletes.select("id", "source_timestamp", "source_file_name").withColumns(
-        {"is_delete": F.lit(True), "_kind": F.lit(1), "_from_snapshot": F.lit(False)}
-    )
-    obs = present.withColumn("_from_snapshot", F.lit(True)).unionByName(absent).unionByName(
-        extract, allowMissingColumns=True
-    ).drop("k", "_nk")
-    wo = Window.partitionBy("id").orderBy("source_timestamp", "_kind")
-    prev = F.lag(F.struct("is_delete", "row_hash")).over(wo)
-    obs = obs.withColumn("_prev", prev)
-    kept = obs.filter(
-        F.col("_prev").isNull()
-        | (F.col("_prev.is_delete") != F.col("is_delete"))
-        | (~F.col("is_delete") & (F.col("_prev.row_hash") != F.col("row_hash")))
-    ).drop("_prev")
-    # A delete carries the payload (and, for an absence, the file) of the version before it.
-    upto = wo.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.last(F.when(~F.col("is_delete"), F.struct("row_hash", "balance", "changed", "source_file_name")),
-                    ignorenulls=True).over(upto)
-    kept = kept.withColumn("_before", before).withColumns(
-        {
-            "row_hash": F.when(F.col("is_delete"), F.col("_before.row_hash")).otherwise(F.col("row_hash")),
-            "balance": F.when(F.col("is_delete"), F.col("_before.balance")).otherwise(F.col("balance")),
-            "changed": F.when(F.col("is_delete"), F.col("_before.changed")).otherwise(F.col("changed")),
-            "source_file_name": F.when(
-                F.col("is_delete") & F.col("_from_snapshot"), F.col("_before.source_file_name")
-            ).otherwise(F.col("source_file_name")),
-        }
-    ).filter(~F.col("is_delete") | F.col("_before").isNotNull())
-    kept = kept.drop("_before", "_kind", "_from_snapshot").withColumns(
-        {"effective_dttm": utc_wall("source_timestamp"), "year_month": F.lit(run.year_month)}
-    )
-    return close_intervals(kept, SNAPSHOT_SPEC, FIRST_IS_INSERT)
+_STEPS = """array<struct<t: timestamp, live: boolean, row: struct<
+    row_hash: binary, balance: decimal(12,2), changed: string, source_file_name: string, shard: string>>>"""
+
+
+def history_with_extracts(rows: DataFrame, keys: DataFrame, run: RunContext = RUN) -> DataFrame:
+    """Type-2 history from full snapshots and key extracts taken in time order.
+
+    An extract deletes the live ids that it lacks and whose version in force
+    comes from a file of its shard; it never adds or revives one. At equal
+    times the snapshot comes first and only the state after all of them counts.
+    A delete carries the payload and file of the version before it.
+
+    Each id folds over the list of snapshots and extracts, one entry per file;
+    what it holds is bounded by their number, not by the rows."""
+    extracts = keys.select("file_name").distinct().select(
+        file_time("file_name", ACCOUNT.file.name_regex, ACCOUNT.file.name_pattern).alias("t"), F.lit(1).alias("kind"),
+        F.col("file_name").alias("name"), shard_of("file_name").alias("shard"),
+    ).filter(F.col("t").isNotNull())
+    snaps = rows.select(F.col("source_timestamp").alias("t")).distinct().selectExpr("t", "0 as kind", "'' as name", "'' as shard")
+    events = snaps.unionByName(extracts).agg(F.array_sort(F.collect_list(F.struct("t", "kind", "name", "shard")))).scalar()
+
+    row = F.struct("row_hash", "balance", "changed", "source_file_name", shard_of("source_file_name").alias("shard"))
+    ids = rows.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("source_timestamp", row))).alias("held"))
+    listed = extract_keys(keys).groupBy("id").agg(F.collect_set("file_name").alias("listed"))
+    ids = ids.join(listed, "id", "left").withColumns({"listed": F.coalesce("listed", F.array().cast("array<string>")), "events": events})
+    # The state after each event; the first one stands before all of them.
+    ids = ids.withColumn("steps", F.expr(f"""
+        aggregate(events, cast(array(named_struct('t', null, 'live', false, 'row', null)) as {_STEPS}), (steps, e) ->
+            cast(concat(steps, transform(slice(steps, -1, 1), s -> named_struct(
+                't', e.t,
+                'live', if(e.kind = 0, try_element_at(held, e.t) is not null,
+                           s.live and (s.row.shard != e.shard or array_contains(listed, e.name))),
+                'row', if(e.kind = 0 and try_element_at(held, e.t) is not null
+                              and not (s.live and s.row.row_hash = try_element_at(held, e.t).row_hash),
+                          try_element_at(held, e.t), s.row)))) as {_STEPS}))"""))
+    ids = ids.withColumn("steps", F.expr("filter(steps, (s, i) -> i = 0 or not (get(steps, i + 1).t <=> s.t))"))
+    ids = ids.withColumn("steps", F.expr("""
+        filter(steps, (s, i) -> i > 0 and (s.live != get(steps, i - 1).live
+                                           or s.live and s.row.row_hash != get(steps, i - 1).row.row_hash))"""))
+    versions = ids.select("id", F.inline(F.expr("""
+        transform(steps, (s, i) -> struct(s.t as t, s.live as live, if(s.live, s.row, get(steps, i - 1).row) as row))""")))
+    versions = versions.select(
+        "id", "row.*", (~F.col("live")).alias("is_delete"), utc_wall("t").alias("effective_dttm"), F.lit(run.year_month).alias("year_month"))
+    return close_intervals(versions.drop("shard"), SNAPSHOT_SPEC, FIRST_IS_INSERT)
+
+
+def hard_deletes_in_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account history from snapshots and both kinds of key extracts."""
+    rows = snapshot_rows(bronze_rows(read_lines(spark, source_dir)))
+    keys = [spark.read.parquet(f"{source_dir}/{name}.parquet").select("file_name", "landed_at", "id") for name in ("account_keys", "account_spot_keys")]
+    return history_with_extracts(rows, keys[0].unionByName(keys[1])).select(*HISTORY_COLUMNS)
 
 
 def silver_full_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -222,10 +223,88 @@ def test_landing_report(spark, sf):
     assert late == ["account_000_20240329093000.csv"]
 
 
-def test_history_with_no_extract_deletes_is_unchanged(spark, sf):
+def shard(name):
+    return name.split("_")[1]
+
+
+def fold_with_extracts(rows, keys):
+    """{id: versions} of snapshots and extracts taken in time order."""
+    snaps, listed = snapshots(rows), defaultdict(set)
+    for name, i in keys:
+        listed[name].add(to_int(i.strip(" ")))
+    versions = defaultdict(list)
+    for i in {i for s in snaps.values() for i in s}:
+        live, row = False, None
+        for t in sorted({*snaps, *map(file_time, listed)} - {None}):
+            was, before = live, row
+            if t in snaps:
+                r = snaps[t].get(i)
+                if r is not None and not (live and state(r) == state(row)):
+                    row = r
+                live = r is not None
+            for name in listed:
+                if file_time(name) == t and live and shard(row["file"]) == shard(name) and i not in listed[name]:
+                    live = False
+            if live != was or live and state(row) != state(before):
+                versions[i].append((t, not live, row if live else before))
+            if not live and was:
+                row = before
+    return close(versions)
+
+
+def read_keys(folder, tables=("account_keys", "account_spot_keys")):
+    return [(r["file_name"], r["id"]) for t in tables for r in pq.read_table(f"{folder}/{t}.parquet").to_pylist()]
+
+
+def test_extracts_delete_between_snapshots(spark, sf, lines):
+    got = sorted(tuple(r) for r in accounts.hard_deletes_in_snapshot_history(spark, sf).collect())
+    assert got == fold_with_extracts(bronze(lines), read_keys(sf))
+
+
+@pytest.fixture(scope="module")
+def two_shards(spark, tmp_path_factory):
+    """Made-up snapshots and extracts of two shards, some taken at the same time."""
+    folder, rnd = tmp_path_factory.mktemp("shards"), random.Random(4)
+    day = datetime(2024, 1, 1)
+    lines, keys, spot = [], [], []
+    for n in range(14):
+        for part, ids in (("1", range(12)), ("2", range(12, 24))):
+            at, landed = day + timedelta(days=n), day + timedelta(days=n, hours=2)
+            held = [i for i in ids if rnd.random() < 0.8]
+            if n % 2 == 0:
+                name = f"account_{part}_{at:%Y%m%d%H%M%S}.csv"
+                texts = ["id,name,born,balance,changed,note,operation"] + [f"{i},n,,{rnd.randint(1, 2)}.00,,," for i in held]
+                lines += [(name, landed, k + 1, text) for k, text in enumerate(texts)]
+            if n % 4 != 2 and rnd.random() < 0.7:
+                name = f"account_{part}_{at:%Y%m%d%H%M%S}_pk.csv"
+                (keys if n % 3 else spot).extend((name, landed, text) for text in [*(f" {i} " for i in ids if rnd.random() < 0.8), "end"])
+    spark.createDataFrame(lines, "file_name string, landed_at timestamp, line_no int, line string").write.parquet(f"{folder}/account_lines.parquet")
+    for table, rows in (("account_keys", keys), ("account_spot_keys", spot)):
+        spark.createDataFrame(rows, "file_name string, landed_at timestamp, id string").write.parquet(f"{folder}/{table}.parquet")
+    return str(folder), bronze(lines)
+
+
+def test_extracts_act_on_their_own_shard(spark, two_shards):
+    folder, rows = two_shards
+    got = sorted(tuple(r) for r in accounts.hard_deletes_in_snapshot_history(spark, folder).collect())
+    assert got == fold_with_extracts(rows, read_keys(folder)) and any(r[3] == "D" for r in got)
+
+    listed = defaultdict(set)
+    for name, i in read_keys(folder, ["account_keys"]):
+        listed[name].add(to_int(i.strip(" ")))
+    expected = set()
+    for name, ids in listed.items():
+        own = [r for r in rows if shard(r["file"]) == shard(name) and r["ts"] <= file_time(name)]
+        last = max((r["ts"] for r in own), default=None)
+        expected |= {(r["id"], name) for r in own if r["ts"] == last and r["id"] not in ids}
+    deletes = accounts.bronze_hard_deletes_accounts(spark, folder).collect()
+    assert sorted((r.id, r.source_file_name) for r in deletes) == sorted(expected) and expected
+
+
+def test_history_without_extracts_is_that_of_the_snapshots(spark, sf):
     rows = accounts.snapshot_rows(accounts.bronze_rows(accounts.read_lines(spark, sf)))
-    none = spark.createDataFrame([], "id long, source_timestamp timestamp, source_file_name string")
-    cols = accounts.HISTORY_COLUMNS
-    plain = sorted(tuple(r) for r in accounts.snapshot_history(rows).select(*cols).collect())
-    general = sorted(tuple(r) for r in accounts.snapshot_history(rows, deletes=none).select(*cols).collect())
+    none = spark.createDataFrame([], "file_name string, landed_at timestamp, id string")
+    plain, general = (
+        sorted(tuple(r) for r in history.select(*accounts.HISTORY_COLUMNS).collect())
+        for history in (accounts.snapshot_history(rows), accounts.history_with_extracts(rows, none)))
     assert plain == general

@@ -231,14 +231,11 @@ def test_current_version_rule(spark, stored, batch, expected):
 
 
 def test_extract_deletes_count_as_deletes(spark):
-    from lakeloader.plans.accounts import snapshot_history
+    from lakeloader.plans.accounts import history_with_extracts
 
     rows, _ = snapshot_frames(spark, {1: {1: "A", 2: "B"}, 3: {1: "A", 2: "B"}})
-    none = spark.createDataFrame([], "id long, source_timestamp timestamp, source_file_name string")
-    # Without extract deletes the general path agrees with the plain one.
-    assert snapshot_shown(snapshot_history(rows, deletes=none), 1) == snapshot_shown(snapshot_history(rows), 1)
-    dels = spark.createDataFrame([(1, DAY0 + timedelta(days=2), "account_02_pk.csv")], "id long, source_timestamp timestamp, source_file_name string")
-    out = snapshot_history(rows, deletes=dels)
+    file = f"account_{DAY0 + timedelta(days=2):%Y%m%d%H%M%S}_pk.csv"
+    keys = spark.createDataFrame([(file, DAY0, "2")], "file_name string, landed_at timestamp, id string")
+    out = history_with_extracts(rows, keys)
     assert snapshot_shown(out, 1) == "A@1:I -A@2:D A@3:U"
     assert snapshot_shown(out, 2) == "B@1:I"
-    assert [r.source_file_name for r in out.filter("id = 1 and record_type = 'D'").collect()] == ["account_02_pk.csv"]
