@@ -33,7 +33,8 @@ GROUP_DOCUMENTS = 2048
 @lru_cache(maxsize=1)
 def id_encoder(tokenizer_json: str):
     """A function from a text to its ids as little-endian 32-bit bytes. A
-    worker process keeps it, with the words it remembers, from task to task."""
+    worker process keeps it from task to task, but not the words it remembers:
+    they would take memory from the stages that follow."""
     encode_part, special = word_encoder(tokenizer_json), special_pattern(tokenizer_json)
     marks = Tokenizer.from_str(tokenizer_json)
 
@@ -50,6 +51,7 @@ def id_encoder(tokenizer_json: str):
         parts = cut_text(text or "", special)
         return b"".join(encode_mark(part) if mark else b"".join(encode_text(part)) for mark, part in parts)
 
+    encode.forget = encode_text.forget
     return encode
 
 
@@ -80,21 +82,24 @@ def _cut(tokenizer_json: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = id_encoder(tokenizer_json.value)
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            for part in range(0, batch.num_rows, 512):
-                rows = batch.slice(part, 512)
-                out: list[tuple] = []
-                for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                    ids = encode(text) + end
-                    total = len(ids) // 4
-                    for at in range(0, total, length):
-                        cut = ids[4 * at : 4 * (at + length)]
-                        out.append((doc, at, len(cut) // 4, cut, total))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=k) for c, k in zip(zip(*out), kinds)],
-                    names=["doc_id", "start", "length", "ids", "doc_tokens"],
-                )
+        try:
+            for batch in batches:
+                for part in range(0, batch.num_rows, 512):
+                    rows = batch.slice(part, 512)
+                    out: list[tuple] = []
+                    for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
+                        ids = encode(text) + end
+                        total = len(ids) // 4
+                        for at in range(0, total, length):
+                            cut = ids[4 * at : 4 * (at + length)]
+                            out.append((doc, at, len(cut) // 4, cut, total))
+                    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, type=k) for c, k in zip(zip(*out), kinds)],
+                        names=["doc_id", "start", "length", "ids", "doc_tokens"],
+                    )
+        finally:
+            encode.forget()
 
     return run
 

@@ -94,7 +94,8 @@ def by_word(fn: Callable[[str], object]) -> Callable[[str], Iterator]:
 
     Words, cut at spaces, recur far more often than texts. No piece crosses
     from one word to the next unless white space precedes a space; such texts
-    are cut into pieces by the full pattern."""
+    are cut into pieces by the full pattern. ``forget()`` of the result drops the
+    remembered words."""
     first, later, piece = Remembered(fn), Remembered(lambda w: fn(" " + w)), Remembered(fn)
 
     def apply(text: str) -> Iterator:
@@ -106,4 +107,10 @@ def by_word(fn: Callable[[str], object]) -> Callable[[str], Iterator]:
             yield first[words[0]]
         yield from map(later.__getitem__, words[1:])
 
+    def forget() -> None:
+        for memory in (first, later, piece):
+            memory.clear()
+            memory.older = {}
+
+    apply.forget = forget
     return apply
