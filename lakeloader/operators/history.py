@@ -124,6 +124,35 @@ def neighbours(
     return d.withColumns(fix).drop(part, "_nb_edge_prev", "_nb_edge_next")
 
 
+def versions_in_force(
+    history: DataFrame, probes: DataFrame, spec: HistorySpec, fields: Sequence[str], name: str = "version"
+) -> DataFrame:
+    """``probes`` (with the key and time columns of ``spec``) and, as struct
+    ``name``, the ``fields`` of their key's version in force at their time, NULL
+    without one.
+
+    Versions and probes are ordered together per (key, time bucket), and a probe
+    takes the last version before it. The last version of each bucket is carried
+    into the ones after it, so neither a key with many probes nor one with a long
+    history has to fit into one task."""
+    key, time = list(spec.key), spec.time
+    value = F.struct(*[F.col(c).alias(c) for c in fields], F.col("expiry_dttm").alias("_until"))
+    versions = history.select(*key, time, *spec.tiebreak, value.alias("_version"))
+    asked = probes.select(*key, time, F.struct(*probes.columns).alias("_probe"))
+    both = versions.unionByName(asked, allowMissingColumns=True)
+    both = both.withColumn("_part", spec.split_col() if spec.split else F.lit(0))
+    order = [time, F.col("_probe").isNotNull(), *spec.tiebreak]
+    upto = Window.partitionBy(*key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_found", F.last("_version", ignorenulls=True).over(upto))
+    lasts = both.groupBy(*key, "_part").agg(F.max_by("_version", F.when(F.col("_version").isNotNull(), F.struct(time, *spec.tiebreak))).alias("_last"))
+    earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = lasts.select(*key, "_part", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    found = both.filter(F.col("_probe").isNotNull()).join(lasts, [*key, "_part"], "left")
+    version = F.coalesce("_found", "_carried")
+    valid = F.when(version["_until"] >= F.col(time), version.dropFields("_until"))
+    return found.select("_probe.*", valid.alias(name))
+
+
 def latest_per_state(df: DataFrame, keys: Sequence[str], state: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per (keys, state): the one latest in ``order``.
 

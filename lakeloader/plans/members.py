@@ -34,6 +34,7 @@ from lakeloader.operators.history import (
     neighbours,
     replay_batches,
     stamp_touched,
+    versions_in_force,
 )
 from lakeloader.sources.workspace import materialize
 
@@ -380,6 +381,26 @@ def member_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return live.select("member_id", "change_seq", "effective_dttm", "plan_code", "balance", "status")
 
 
+def backfill_against_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every backfilled change with the silver version in force at its time, and
+    whether that version already had its state."""
+    hist = cdc_history(read_changes(spark, source_dir))
+    backfill = spark.read.parquet(f"{source_dir}/member_backfill.parquet").dropDuplicates(["change_seq"])
+    probes = backfill.select(
+        "change_seq", "member_id",
+        shift_zone(parse_wall("changed_at", TIME_PATTERN), "UTC", MEMBER.target_zone).alias("effective_dttm"),
+        row_hash(MEMBER.payload).alias("row_hash"), is_delete("op").alias("is_delete"),
+    )
+    fields = ["change_seq", "effective_dttm", "record_type", "plan_code", "balance", "status", "row_hash", "is_delete"]
+    found = versions_in_force(hist, probes, SPEC, fields)
+    same = (F.col("version.row_hash") == F.col("row_hash")) & (F.col("version.is_delete") == F.col("is_delete"))
+    return found.select(
+        "change_seq", "member_id", "effective_dttm", F.col("version.change_seq").alias("version_seq"),
+        F.col("version.effective_dttm").alias("version_dttm"), F.col("version.record_type").alias("version_type"),
+        "version.plan_code", "version.balance", "version.status", same.alias("confirmed"),
+    )
+
+
 def _end_of_day(day: F.Column) -> F.Column:
     """23:59:59.999 wall time of a date."""
     return F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd")) + F.expr("INTERVAL '23:59:59.999' HOUR TO SECOND")

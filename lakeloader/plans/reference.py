@@ -8,6 +8,7 @@ code key, with digest links to both dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,9 @@ def _audit(df: DataFrame) -> DataFrame:
     )
 
 
-def application_rows(feed: DataFrame) -> DataFrame:
-    apps = collapse_descriptions(feed, ["src_app_nm"], "src_app_shrt_dsc", "src_app_long_dsc")
+def application_rows(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per application of ``feed``, and per value of the columns ``per``."""
+    apps = collapse_descriptions(feed, ["src_app_nm", *per], "src_app_shrt_dsc", "src_app_long_dsc")
     return _audit(
         apps.select(
             F.lit("Src_App").alias("dimension"),
@@ -67,12 +69,14 @@ def application_rows(feed: DataFrame) -> DataFrame:
             "long_dsc",
             F.col("src_app_nm").alias("source_app_name"),
             key_hash(["src_app_nm"]).alias("pk_hash"),
+            *per,
         )
     )
 
 
-def type_rows(feed: DataFrame) -> DataFrame:
-    types = collapse_descriptions(feed, ["rfrnc_type_nm", "rfrnc_type_cd"], "rfrnc_type_shrt_dsc", "rfrnc_type_long_dsc")
+def type_rows(feed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per type of ``feed``, and per value of the columns ``per``."""
+    types = collapse_descriptions(feed, ["rfrnc_type_nm", "rfrnc_type_cd", *per], "rfrnc_type_shrt_dsc", "rfrnc_type_long_dsc")
     return _audit(
         types.select(
             F.lit("Rfrnc_Type").alias("dimension"),
@@ -83,6 +87,7 @@ def type_rows(feed: DataFrame) -> DataFrame:
             "long_dsc",
             F.lit("Common").alias("source_app_name"),
             key_hash(["rfrnc_type_nm", "rfrnc_type_cd"]).alias("pk_hash"),
+            *per,
         )
     )
 
@@ -134,3 +139,25 @@ def reference_codes(spark: SparkSession, source_dir: str) -> DataFrame:
         *CODE_KEY, "effective_dttm", "expiry_dttm", "record_type", "is_current",
         "rfrnc_cd_vl_prmtr_1", "rfrnc_cd_vl_prmtr_2", "rfrnc_cd_vl_prmtr_3", "stndrd_rfrnc_cd_vl", "app_key", "type_key",
     )
+
+
+def first_described(feed: DataFrame, rows_of: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+    """Dimension rows after loading ``feed`` month by month (UTC, by effective
+    time) into a dimension that only ever gains rows: each name keeps the
+    description of the first month that has it. All months are read at once."""
+    month = F.date_format(utc_wall("effective_dttm"), "yyyyMM").cast("int")
+    rows = rows_of(feed.withColumn("_month", month), ["_month"])
+    row = F.struct(*[F.col(c) for c in rows.columns if c not in ("pk_hash", "_month")])
+    return rows.groupBy("pk_hash").agg(F.min_by(row, "_month").alias("_row")).select("pk_hash", "_row.*")
+
+
+def reference_code_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every current code with the descriptions of its application and type."""
+    feed = read_ref_codes(spark, source_dir)
+    codes = code_history(feed).filter("is_current")
+    apps = first_described(feed, application_rows).select(
+        F.col("pk_hash").alias("app_key"), F.col("short_dsc").alias("app_short_dsc"), F.col("long_dsc").alias("app_long_dsc"))
+    types = first_described(feed, type_rows).select(
+        F.col("pk_hash").alias("type_key"), F.col("short_dsc").alias("type_short_dsc"), F.col("long_dsc").alias("type_long_dsc"))
+    return codes.join(apps, "app_key").join(types, "type_key").select(
+        *CODE_KEY, "effective_dttm", "rfrnc_cd_vl_prmtr_1", "app_short_dsc", "app_long_dsc", "type_short_dsc", "type_long_dsc")

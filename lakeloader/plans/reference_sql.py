@@ -35,3 +35,23 @@ SELECT src_app_nm, rfrnc_type_cd, rfrnc_type_nm, rfrnc_cd_key, effective_dttm,
   rfrnc_cd_vl_prmtr_1, rfrnc_cd_vl_prmtr_2, rfrnc_cd_vl_prmtr_3, stndrd_rfrnc_cd_vl, app_key, type_key
 FROM kept
 WINDOW w AS (PARTITION BY src_app_nm, rfrnc_type_cd, rfrnc_type_nm, rfrnc_cd_key ORDER BY effective_dttm, payload)"""
+
+
+REFERENCE_CODE_CATALOGUE_SQL = f"""
+WITH feed AS (SELECT *, date_trunc('month', timezone('UTC', effective_dttm)) AS month FROM ref_codes),
+codes AS ({REFERENCE_CODES_SQL}),
+apps AS (
+  SELECT src_app_nm, min(src_app_shrt_dsc) AS short_dsc, min(coalesce(src_app_long_dsc, '')) AS long_dsc
+  FROM feed GROUP BY src_app_nm, month
+  QUALIFY month = min(month) OVER (PARTITION BY src_app_nm)
+), types AS (
+  SELECT rfrnc_type_nm, rfrnc_type_cd, min(rfrnc_type_shrt_dsc) AS short_dsc, min(coalesce(rfrnc_type_long_dsc, '')) AS long_dsc
+  FROM feed GROUP BY rfrnc_type_nm, rfrnc_type_cd, month
+  QUALIFY month = min(month) OVER (PARTITION BY rfrnc_type_nm, rfrnc_type_cd)
+)
+SELECT c.src_app_nm, c.rfrnc_type_cd, c.rfrnc_type_nm, c.rfrnc_cd_key, c.effective_dttm, c.rfrnc_cd_vl_prmtr_1,
+  a.short_dsc AS app_short_dsc, a.long_dsc AS app_long_dsc, t.short_dsc AS type_short_dsc, t.long_dsc AS type_long_dsc
+FROM codes c
+JOIN apps a ON a.src_app_nm = c.src_app_nm
+JOIN types t ON t.rfrnc_type_nm = c.rfrnc_type_nm AND t.rfrnc_type_cd = c.rfrnc_type_cd
+WHERE c.is_current"""

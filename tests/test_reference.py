@@ -22,3 +22,17 @@ def test_codes_link_to_one_dimension_row_each(spark, sf):
     assert apps.count() == apps.distinct().count()
     assert codes.join(apps, codes.app_key == apps.pk_hash, "left_anti").count() == 0
     assert codes.join(types, codes.type_key == types.pk_hash, "left_anti").count() == 0
+
+
+def test_catalogue_equals_sql(spark, sf):
+    assert_same(reference.reference_code_catalogue(spark, sf), sf, ref.REFERENCE_CODE_CATALOGUE_SQL)
+
+
+def test_stored_dimension_rows_keep_their_description(spark, sf):
+    """Two loads in turn give the rows that reading both months at once gives."""
+    feed = reference.read_ref_codes(spark, sf).filter("effective_dttm < '2021-09-01'")
+    first, second = feed.filter("effective_dttm < '2021-08-01'"), feed.filter("effective_dttm >= '2021-08-01'")
+    for rows in (reference.application_rows, reference.type_rows):
+        in_turn = reference.insert_if_absent(rows(first), rows(second), ["pk_hash"])
+        at_once = reference.first_described(feed, rows).select(*in_turn.columns)
+        assert sorted(map(str, in_turn.collect())) == sorted(map(str, at_once.collect()))
