@@ -26,10 +26,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Batches in slices, so that a task holds few texts as Python strings at once."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+    """Batches in slices, so that a task holds few texts as Python strings at once.
+    After the last one, the worker, which later tasks use again, gives unused memory back."""
+    try:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                yield batch.slice(start, rows)
+    finally:
+        pa.default_memory_pool().release_unused()
 
 
 def add_text_columns(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeloader.llm.frames import read_table
+from lakeloader.llm.frames import portions, read_table
 from lakeloader.llm.tokenizer_files import by_word, cut_text, read_tokenizer, special_pattern, word_encoder
 
 LENGTH = 2048
@@ -83,21 +83,19 @@ def _cut(tokenizer_json: str, length: int, end_id: int):
         encode = id_encoder(tokenizer_json.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         try:
-            for batch in batches:
-                for part in range(0, batch.num_rows, 512):
-                    rows = batch.slice(part, 512)
-                    out: list[tuple] = []
-                    for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-                        ids = encode(text) + end
-                        total = len(ids) // 4
-                        for at in range(0, total, length):
-                            cut = ids[4 * at : 4 * (at + length)]
-                            out.append((doc, at, len(cut) // 4, cut, total))
-                    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, type=k) for c, k in zip(zip(*out), kinds)],
-                        names=["doc_id", "start", "length", "ids", "doc_tokens"],
-                    )
+            for rows in portions(batches, 512):
+                out: list[tuple] = []
+                for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
+                    ids = encode(text) + end
+                    total = len(ids) // 4
+                    for at in range(0, total, length):
+                        cut = ids[4 * at : 4 * (at + length)]
+                        out.append((doc, at, len(cut) // 4, cut, total))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, type=k) for c, k in zip(zip(*out), kinds)],
+                    names=["doc_id", "start", "length", "ids", "doc_tokens"],
+                )
         finally:
             encode.forget()
 
