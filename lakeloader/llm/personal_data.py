@@ -2,13 +2,14 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by fixed
 patterns and always reported. For further secrets and identity numbers there is
-no labelled data. Labelers (the shape of a string, words of a gazetteer before
-it, its context, its mix of characters) each vote or abstain on every candidate;
-expectation-maximisation over the counts of vote patterns in the whole corpus
-estimates how reliable each labeler is; and a classifier trained on the
-resulting probabilities decides on spans.
-
-Null and empty texts hold nothing. Positions are code points, ends exclusive.
+no labelled data. Labelers (words of a gazetteer before a string, its context,
+known formats, check digits or randomness) each vote yes, no or abstain on every
+candidate; expectation-maximisation over the counts of vote patterns in the whole
+corpus estimates how reliable each labeler is; and a classifier trained on the
+resulting probabilities decides on spans. Digests, UUIDs, paths, book and version
+numbers are left alone unless something announces them as a secret.
+
+Null and empty texts hold nothing. Repeated rows are each judged alike. Positions are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-MARKS = re.compile(r"[0-9@]")
+#: Texts without any of these hold no personal data; an access key may have no digit.
+MARKS = re.compile(r"[0-9@]|A[KS]IA")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 Span = tuple[int, int, str]
@@ -75,77 +77,129 @@ def order(span: Span) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}+|[0-9](?:[ -]?[0-9]){7,18}+(?![ -]?[0-9])")
-HEX = re.compile(r"[0-9a-fA-F]{32,}")
-#: Words that announce credentials or identity numbers.
-GAZETTEER = re.compile(
-    r"\b(?:token|secret|password|passwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|bearer|"
-    r"card|visa|mastercard|iban|account|passport|ssn|social security|tax id|licen[cs]e)\b", re.I)
-ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}+|(?<![0-9])[0-9](?:[ -]?[0-9]){7,18}+(?![ -]?[0-9])")
+#: Words that announce credentials or identity numbers, or else other long strings.
+ANNOUNCED = re.compile(
+    r"(?<![a-z])(?:(token|secret|password|passwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|bearer|"
+    r"card|visa|mastercard|iban|account|passport|ssn|social security|tax id|licen[cs]e)|"
+    r"(commit|revision|sha-?[0-9]*|md5|crc|checksum|digest|hash|etag|uuid|guid|isbn|issn|doi|version|build|release|"
+    r"order|invoice|tracking|timestamp))(?![a-z])", re.I)
+ASSIGNED = re.compile(r"""[=:]\s*["']?\Z""")
+#: Beside a string, these make it a part of a path, an address or a name.
+JOINED_BEFORE = re.compile(r"[/.@#~%_-]\Z")
+JOINED_AFTER = re.compile(r"[/@_-]|\.[A-Za-z0-9]")
+#: Access keys of well-known services.
+KNOWN_KEY = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|xox[abeprs]-[A-Za-z0-9-]+")
+UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
+#: Hexadecimal digests of the usual lengths.
+DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})", re.I)
+HEX = re.compile(r"[0-9a-f]+", re.I)
+WORD = re.compile(r"[A-Za-z][a-z]{3,}")
 CONTEXT = 24
+LABELERS = 6
+
+
+def isbn(digits: str) -> bool:
+    return len(digits) == 13 and digits[:3] in ("978", "979") and sum(int(d) * (1, 3)[i % 2] for i, d in enumerate(digits)) % 10 == 0
+
+
+def vote(yes: bool, no: bool) -> int:
+    return 1 if yes else 0 if no else -1
+
+
+def describe(value: str, before: str, after: str) -> tuple[bool, tuple[int, ...]]:
+    """Whether a candidate is a number, and its pattern: the labelers' votes
+    (1: personal, 0: not, -1: abstains), then the length and share of digits in steps."""
+    digits = NOT_DIGIT.sub("", value)
+    number = not value.strip("0123456789 -")
+    words = ANNOUNCED.findall(before)
+    said_yes, said_no = (bool(w) for w in words[-1]) if words else (False, False)
+    assigned = bool(ASSIGNED.search(before))
+    if number:
+        card = 13 <= len(digits) <= 19
+        valid = card and luhn(digits)
+        looks = vote(valid, card)
+        known = vote(valid and digits[0] in "3456", isbn(digits))
+        plain = not valid
+    else:
+        readable = not HEX.fullmatch(value) and 3 * sum(map(len, WORD.findall(value))) >= len(value)
+        looks = vote(not readable, readable)
+        known = vote(bool(KNOWN_KEY.fullmatch(value)), bool(UUID.fullmatch(value)))
+        plain = bool(UUID.fullmatch(value) or DIGEST.fullmatch(value))
+    return number, (
+        vote(said_yes, said_no),  # gazetteer: the last word that announces something
+        vote(assigned, bool(JOINED_BEFORE.search(before) or JOINED_AFTER.match(after))),  # context
+        known,  # known formats
+        looks,  # check digit of a number, randomness of a string
+        vote(False, plain and not said_yes and not assigned),  # a usual identifier that nothing announces
+        vote(False, len(set(value)) < 4),  # a filler such as 0000 0000
+        min(len(value) // 16, 3),
+        4 * len(digits) // len(value),
+    )
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...]]]:
-    """Strings that may be secrets or identity numbers, with the labelers'
-    votes (1: personal, 0: not, -1: abstains). None overlaps a span in ``taken``."""
+    """Strings that may be secrets or identity numbers, with their patterns.
+    None overlaps a span in ``taken``."""
     ends = iter([*taken, (len(text) + 1, len(text) + 1, "")])
     block = next(ends)
     for m in CANDIDATE.finditer(text):
-        value, (start, end) = m[0], m.span()
+        start, end = m.span()
         while block[1] <= start:
             block = next(ends)
-        digits = sum(map(value.count, "0123456789"))
-        if block[0] < end or not digits:
+        if block[0] < end or not MARKS.search(m[0]):
             continue
-        before = text[max(0, start - CONTEXT) : start]
-        number = digits + value.count(" ") + value.count("-") == len(value)
-        votes = (
-            int(13 <= digits <= 19) if number else int(bool(HEX.fullmatch(value))),  # shape
-            1 if GAZETTEER.search(before) else -1,  # gazetteer
-            1 if ASSIGNED.search(before) else -1 if not before or before[-1].isspace() else 0,  # context
-            -1 if number else int(0.2 <= digits / len(value) <= 0.9),  # mix of characters
-            int(len(set(value)) >= 6),  # not a filler such as 0000 0000
-        )
-        yield (start, end, "number" if number else "secret"), votes
+        number, pattern = describe(m[0], text[max(0, start - CONTEXT) : start], text[end : end + 2])
+        yield (start, end, "number" if number else "secret"), pattern
 
 
 def estimate_reliability(votes: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.ndarray:
     """The probability that candidates with each vote pattern are personal.
 
     Each labeler has a rate of yes among personal candidates and one among
-    others, estimated together with the unknown classes; it starts as better
-    than chance, and a few imagined votes keep it so without evidence."""
+    others, estimated together with the unknown classes. A few imagined votes stand
+    in for missing evidence, and no labeler is taken for worse than chance. Both classes
+    count as equally likely beforehand: where nearly all candidates are personal,
+    the few others are still told by their votes."""
     yes, no = votes == 1, votes == 0
     p = np.clip((yes.sum(axis=1) + 0.5) / (yes.sum(axis=1) + no.sum(axis=1) + 1), 0.05, 0.95)
     for _ in range(steps):
         rates = []
-        for weight, hits, misses in ((counts * p, 8, 2), (counts * (1 - p), 2, 8)):
-            rates.append((weight @ yes + hits) / (weight @ yes + weight @ no + hits + misses))
-        prior = (counts @ p + 1) / (counts.sum() + 2)
+        for weight, hits, misses, least, most in ((counts * p, 8, 2, 0.6, 0.95), (counts * (1 - p), 2, 8, 0.05, 0.4)):
+            rates.append(np.clip((weight @ yes + hits) / (weight @ yes + weight @ no + hits + misses), least, most))
         log = [yes @ np.log(r) + no @ np.log(1 - r) for r in rates]
-        p = 1 / (1 + np.exp(np.clip(log[1] - log[0] + np.log((1 - prior) / prior), -30, 30)))
+        p = 1 / (1 + np.exp(np.clip(log[1] - log[0], -30, 30)))
     return p
 
 
-def _features(votes: np.ndarray) -> np.ndarray:
-    return np.concatenate([votes == 1, votes == 0], axis=1).astype(float)
+def _features(patterns: np.ndarray) -> np.ndarray:
+    votes, length, digits = patterns[:, :LABELERS], patterns[:, LABELERS], patterns[:, LABELERS + 1]
+    return np.column_stack([votes == 1, votes == 0, (length - 1.5) / 3, (digits - 2) / 4]).astype(float)
 
 
 class SpanClassifier:
-    """Decides on a candidate by its votes."""
+    """Decides on a candidate by the labelers' votes, its length and its digits.
+
+    It learns from the estimated probabilities and from imagined candidates with a
+    single vote each, of which four in five are as it says, so that a vote which the
+    corpus rarely shows still counts: 100 of each for every 1000 in the corpus."""
 
     def __init__(self, patterns: dict[tuple[int, ...], int]):
         self.known: dict[tuple[int, ...], bool] = {}
         self.coefficients = None
         if patterns:
-            votes, counts = np.array(sorted(patterns)), np.array([patterns[k] for k in sorted(patterns)], dtype=float)
-            self.coefficients = fit_logistic(_features(votes), estimate_reliability(votes, counts), counts)
-
-    def accepts(self, votes: tuple[int, ...]) -> bool:
-        if votes not in self.known:
-            x = _features(np.array([votes]))[0]
-            self.known[votes] = self.coefficients is not None and self.coefficients[0] + x @ self.coefficients[1:] > 0
-        return self.known[votes]
+            seen = np.array(sorted(patterns))
+            counts = np.array([patterns[k] for k in sorted(patterns)], dtype=float)
+            alone = np.eye(2 * LABELERS, 2 * LABELERS + 2)
+            x = np.concatenate([_features(seen), alone])
+            y = np.concatenate([estimate_reliability(seen[:, :LABELERS], counts), np.repeat([0.8, 0.2], LABELERS)])
+            self.coefficients = fit_logistic(x, y, np.concatenate([1000 * counts / counts.sum(), np.full(len(alone), 100.0)]), ridge=0.1)
+
+    def accepts(self, pattern: tuple[int, ...]) -> bool:
+        if pattern not in self.known:
+            x = _features(np.array([pattern]))[0]
+            self.known[pattern] = self.coefficients is not None and bool(self.coefficients[0] + x @ self.coefficients[1:] > 0)
+        return self.known[pattern]
 
     def spans(self, text: str | None) -> tuple[list[Span], list[Span]]:
         """(pattern spans, all spans) of a text."""
@@ -158,13 +212,13 @@ class SpanClassifier:
                 taken[-1] = (taken[-1][0], max(s[1], taken[-1][1]), "")
             else:
                 taken.append(s)
-        added = [s for s, votes in candidates(text, taken) if self.accepts(votes)]
+        added = [s for s, pattern in candidates(text, taken) if self.accepts(pattern)]
         return base, sorted(base + added, key=order)
 
 
 def train(docs: DataFrame) -> SpanClassifier:
-    """A classifier from the votes on every candidate of all documents. What
-    reaches the driver is one count per vote pattern, a few hundred at most."""
+    """A classifier from every candidate of all documents. What reaches the
+    driver is one count per pattern, a few thousand at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -174,11 +228,11 @@ def train(docs: DataFrame) -> SpanClassifier:
                     seen.update(v for _, v in candidates(text, []))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([",".join(map(str, v)) for v in seen], pa.string()), pa.array(list(seen.values()), pa.int64())],
-                ["votes", "n"],
+                ["pattern", "n"],
             )
 
-    rows = docs.select("text").mapInArrow(count, "votes string, n bigint").groupBy("votes").agg(F.sum("n").alias("n"))
-    return SpanClassifier({tuple(map(int, r["votes"].split(","))): r["n"] for r in rows.collect()})
+    rows = docs.select("text").mapInArrow(count, "pattern string, n bigint").groupBy("pattern").agg(F.sum("n").alias("n"))
+    return SpanClassifier({tuple(map(int, r["pattern"].split(","))): r["n"] for r in rows.collect()})
 
 
 def listed(spans: list[Span]) -> str:
@@ -211,11 +265,11 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def documents_with_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of personal data and all spans of every document."""
+    """Counts of personal data, all spans and whether there are any, for every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, train(docs))
     counts = [F.regexp_count("pattern_spans", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2("pattern_spans", 256).alias("base_sha256"), "spans")
+    return found.select("doc_id", *counts, F.sha2("pattern_spans", 256).alias("base_sha256"), "spans", (F.col("spans") != "").alias("has_personal_data"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
-Texts become token ids followed by an end mark. Whole sequences are cut off
-long documents; what remains is packed first-fit decreasing, independently in
-groups of documents dealt at random. The bins of a group stand in a tournament
-tree of free room, which finds the first bin with enough room in logarithmic
-time. Groups have a bounded number of documents, however large the corpus.
+Texts become token ids followed by an end mark. Long documents are cut into
+pieces of a whole sequence, which fill a bin each, and a remainder. The pieces are
+packed first-fit decreasing, independently in groups dealt at random. The bins of
+a group stand in a tournament tree of free room, which finds the first bin with
+enough room in logarithmic time. The number of groups follows from the bytes of
+all texts, so a group stays small however many or long the documents are.
 
 A null or empty text is its end mark alone. Repeated rows are packed as often
 as they occur.
@@ -12,6 +13,7 @@ as they occur.
 
 from __future__ import annotations
 
+import json
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,14 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lakeloader.llm.frames import portions, read_table
 from lakeloader.llm.tokenizer_files import by_word, cut_text, read_tokenizer, special_pattern, word_encoder
 
 LENGTH = 2048
 END_ID = 1
-GROUP_DOCUMENTS = 2048
+#: Pieces of one group, on average at most: 16 MB of ids.
+GROUP_PIECES = 2048
 
 
 @lru_cache(maxsize=1)
@@ -36,20 +38,17 @@ def id_encoder(tokenizer_json: str):
     worker process keeps it from task to task, but not the words it remembers:
     they would take memory from the stages that follow."""
     encode_part, special = word_encoder(tokenizer_json), special_pattern(tokenizer_json)
-    marks = Tokenizer.from_str(tokenizer_json)
+    marks = {t["content"]: struct.pack("<I", t["id"]) for t in json.loads(tokenizer_json)["added_tokens"]}
 
     def encode_word(word: str) -> bytes:
         ids = encode_part(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode_mark(mark: str) -> bytes:
-        return struct.pack("<I", marks.token_to_id(mark))
-
     encode_text = by_word(encode_word)
 
     def encode(text: str | None) -> bytes:
         parts = cut_text(text or "", special)
-        return b"".join(encode_mark(part) if mark else b"".join(encode_text(part)) for mark, part in parts)
+        return b"".join(marks[part] if mark else b"".join(encode_text(part)) for mark, part in parts)
 
     encode.forget = encode_text.forget
     return encode
@@ -103,12 +102,14 @@ def _cut(tokenizer_json: str, length: int, end_id: int):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, length: int = LENGTH, end_id: int = END_ID, group: int = GROUP_DOCUMENTS
+    docs: DataFrame, tokenizer_json: str, length: int = LENGTH, end_id: int = END_ID, group: int = GROUP_PIECES
 ) -> DataFrame:
     """The pieces of all documents with their token ids and their place:
     ``sequence_id`` and ``offset`` in it. Sequences are gapless from 0."""
     spark = docs.sparkSession
-    groups = max(1, -(-docs.count() // group))
+    # A token takes at least one byte of its text.
+    most = F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / length) + 1
+    groups = max(1, -(-(docs.agg(F.sum(most)).first()[0] or 0) // group))
     sent = spark.sparkContext.broadcast(tokenizer_json)
     pieces = docs.select("doc_id", "text").mapInArrow(_cut(sent, length, end_id), PIECE_COLUMNS)
     # Dealt by content and place, so that rows of one id or one text spread, and

@@ -115,6 +115,12 @@ def test_packed_pieces_restore_every_document(docs):
         assert at <= 64
 
 
+def test_a_very_long_text_is_spread_over_groups(spark):
+    docs = spark.createDataFrame([(1, "word " * 4000), (2, "a"), (3, None)], "doc_id long, text string")
+    packed = sequence_packing.pack_documents(docs, read_tokenizer(), length=16, group=32).selectExpr("sequence_id >> 32 as pack", "length").toPandas()
+    assert packed.length.sum() >= 4000 and packed.groupby("pack").size().max() <= 64
+
+
 def test_first_fit_decreasing():
     assert sequence_packing.first_fit_decreasing([4, 8, 1, 4, 2, 1], 10) == [(1, 0), (0, 0), (1, 8), (1, 4), (0, 8), (1, 9)]
     assert sequence_packing.first_fit_decreasing([], 10) == []
@@ -159,6 +165,30 @@ def test_personal_data_patterns_and_redaction(spark):
     assert (two.text, three.text) == (None, "")
 
 
+def test_labelers_tell_secrets_from_other_long_strings(spark):
+    """Made-up secrets and decoys, once mixed and once with hardly any decoys to learn from."""
+    rnd = random.Random(3)
+
+    def hexes(n):
+        return "".join(rnd.choices("0123456789abcdef", k=n))
+
+    def secrets():
+        key = "AKIA" + "".join(rnd.choices("ABCDEFGHJKLMNPQRSTUVWXYZ234567", k=16))
+        return [f'token = "{hexes(40)}"', f"password={hexes(18)}", f"we got {key} there", f"account {rnd.randrange(10**10, 10**11)} is"]
+
+    def decoys():
+        return [f"see commit {hexes(40)} now", f"id {hexes(8)}-{hexes(4)}-{hexes(4)}-{hexes(4)}-{hexes(12)} of", "at url/path/2024/01/15/some-article",
+                "isbn 978-3-16-148410-0 of", "got release-2024-01-15-build123", f"at {rnd.randrange(10**9, 10**10)} ms"]
+
+    for n_decoys in (40, 1):
+        texts = [t for _ in range(40) for t in secrets()] + [t for _ in range(n_decoys) for t in decoys()]
+        classifier = personal_data.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+        found = [len(classifier.spans(t)[1]) for _ in range(20) for t in secrets()]
+        wrong = [t for _ in range(20) for t in decoys() if classifier.spans(t)[1]]
+        recall, precision = sum(map(bool, found)) / len(found), sum(found) / (sum(found) + len(wrong))
+        assert recall >= 0.97 and precision >= 0.97, (n_decoys, recall, precision, wrong[:5])
+
+
 def test_archives_return_every_page(spark, tmp_path):
     rows = [(2, "u", "é" * 60), (1, "a b", "é" * 60), (3, None, "small"), (4, "u", "small"), (5, "u", None), (None, "u", "é" * 60)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
@@ -198,6 +228,39 @@ def test_a_few_blocked_pages_do_not_block_a_family_of_hosts(spark):
         "some.example.net": "allow", "clean.example.net": "allow", "most.example.net": "block"}
 
 
+def test_trust_equals_plain_page_rank_and_link_farms_gain_none(spark):
+    """A trusted site with a thousand links passes little on to each of them."""
+    links = {"site.com": [f"farm{i}.org" for i in range(1000)], "friend.org": ["bad.net", "site.com"], "farm0.org": ["friend.org"], "farm1.org": ["bad.net"]}
+    paths = {"site.com": ["/a", "/b"], "bad.net": ["/es/1", "/es/2", "/en/1"], "friend.org": ["/"], "farm0.org": ["/"], "farm1.org": ["/", "/2"]}
+    rows = [(f"http://{h}{p}", "".join(f'<a href="http://{b}/">' for b in links.get(h, [])) if p == found[0] else "") for h, found in paths.items() for p in found]
+    pages = url_trust.with_host_and_path(spark.createDataFrame(rows, "url string, html string"))
+    pages = pages.withColumn("verdict", url_trust.rule_for(url_trust.RULES)["verdict"])
+    got = {r.host: (r.trust, r.distrust) for r in url_trust.host_verdicts(pages).collect()}
+
+    hosts = {*paths, *links["site.com"]}
+    forward = [(a, b) for a, found in links.items() for b in found]
+
+    def ranks(edges, seeds):
+        out = Counter(a for a, _ in edges)
+        rank = dict.fromkeys(hosts, 0.0)
+        for _ in range(200):
+            after = {h: float(seeds.get(h, 0)) for h in hosts}
+            for h in hosts:
+                after[h] += 0.85 * rank[h] * len(paths.get(h, [])) / max(1, out[h] + len(paths.get(h, [])))
+            for a, b in edges:
+                after[b] += 0.85 * rank[a] / (out[a] + len(paths.get(a, [])))
+            rank = after
+        return rank
+
+    every = {h: len(p) for h, p in paths.items()}
+    trusted, readers = ranks(forward, {"site.com": 2}), ranks(forward, every)
+    backward = [(b, a) for a, b in forward]
+    blocked, visitors = ranks(backward, {"bad.net": 2}), ranks(backward, every)
+    for h in paths:
+        assert got[h] == pytest.approx((trusted[h] / readers[h], blocked[h] / visitors[h]), abs=1e-3), h
+    assert got["farm0.org"][0] < 0.01
+
+
 def test_distrust_reaches_the_end_of_a_long_chain(spark):
     edges = spark.createDataFrame([("block", f"h{i}", f"h{i + 1}", 0.85) for i in range(20)], "kind string, a string, b string, share double")
     ranks = url_trust.spread(edges, spark.createDataFrame([("block", "h0", 1.0)], "kind string, host string, rank double"))
