@@ -8,10 +8,10 @@ frequent ones last, is cut into fragments:
    texts can differ in shingles. So linked texts agree on at least one whole
    fragment, and sharing a fragment's hash proposes them to each other.
 2. Texts connected by shared fragments form a group, unless their sizes or how
-   their shingles spread over the order rule a link out. Within a group, overlaps
-   are counted over whole sets, or in parts that are summed where the shingles of
-   a text have very many holders. Large groups are dealt into blocks, and each
-   pair of blocks is one task.
+   their shingles spread over the order rule a link out. Large groups are dealt into
+   blocks, and each pair of blocks is one task. There the order by hash is cut into
+   fragments with equally many entries; overlaps are counted in each fragment and
+   summed for each pair.
 
 Every link is found: nothing is sampled, capped or dropped. Copies (equal sets)
 are one node throughout. Only links that connect the classes leave a task, not
@@ -41,6 +41,8 @@ FREQUENT = 65_536
 FEW = 4
 #: Shingles of one block of a group. A task compares two blocks, in about 100 MB.
 BLOCK_SHINGLES = 500_000
+#: Entries (a shingle of one set) of one fragment in which overlaps are counted.
+FRAGMENT_ENTRIES = 100_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -220,14 +222,13 @@ def fragment_keys(docs: DataFrame, n: int, cuts: Cuts, frequent: np.ndarray) ->
     return docs.select("text").mapInArrow(run, "key bigint, `set` bigint")
 
 
-def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) -> np.ndarray:
+def linked_classes(sets: list[np.ndarray], percent: int, fragment: int = FRAGMENT_ENTRIES) -> np.ndarray:
     """For each set, the first set of its class: sets are linked when
     100 * overlap >= percent * union, classes are what links connect.
 
-    A class grows from its first set: each member is compared with the sets that
-    have no class yet. Their overlaps are counted at once, or, from 200,000
-    holders of the member's shingles on, over one part of these at a time and summed,
-    which bounds the memory."""
+    The order of all shingles is cut into fragments of about ``fragment`` entries. A
+    class grows from its first set: each member is compared with the sets that have
+    no class yet, by overlaps counted in one fragment after the other and summed."""
     sizes = np.array([len(s) for s in sets])
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
@@ -238,6 +239,7 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) ->
     number[order] = np.cumsum(new, dtype=np.int32) - 1
     first = np.flatnonzero(new)
     times = np.diff(first, append=len(order))
+    cuts = np.searchsorted(first, np.arange(fragment, len(order), fragment))
     times[times == 1] = 0  # held by one set only: no overlap
     holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     del order, new
@@ -260,7 +262,7 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragments: int = 16) ->
             mine = number[at[i] : at[i + 1]]
             mine = mine[times[mine] > 0]
             overlap = np.zeros(len(sets), dtype=np.int64)
-            for part in np.array_split(mine, min(fragments, max(1, int(times[mine].sum()) // 100_000))):
+            for part in np.split(mine, np.searchsorted(mine, cuts)):
                 if len(part):
                     long = times[part]
                     places = np.repeat(first[part] - np.concatenate([[0], np.cumsum(long)[:-1]]), long) + np.arange(long.sum())

@@ -8,6 +8,7 @@ import zipfile
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -78,6 +79,19 @@ def test_large_groups_are_compared_in_blocks(docs):
     assert whole == dealt and whole
 
 
+def test_overlaps_summed_over_fragments_equal_whole_ones():
+    rnd = np.random.default_rng(1)
+    base = rnd.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[i % 20 :], rnd.integers(0, 2**63, i % 7, dtype=np.uint64)])) for i in range(80)]
+    root = list(range(len(sets)))
+    for i, j in combinations(range(len(sets)), 2):
+        if 100 * len(np.intersect1d(sets[i], sets[j])) >= 95 * len(np.union1d(sets[i], sets[j])):
+            root = [min(root[i], root[j]) if c in (root[i], root[j]) else c for c in root]
+    assert 1 < len(set(root)) < len(sets)
+    for fragment in (7, 500, 10**6):
+        assert shingle_join.linked_classes(sets, 95, fragment).tolist() == root
+
+
 def test_one_document_of_each_class_stays(spark, docs):
     kept = shingle_join.keep_one_of_each_class(spark, docs, "")
     assert kept.columns == docs.columns
