@@ -8,7 +8,8 @@ frequent ones last, is cut into fragments:
    texts can differ in shingles. So linked texts agree on at least one whole
    fragment, and sharing a fragment's hash proposes them to each other.
 2. Texts connected by shared fragments form a group, unless their sizes or how
-   their shingles spread over the order rule a link out. Large groups are dealt into
+   their shingles spread over the order rule a link out. Large groups, which chance
+   matches tie together, are first split by the same test. What stays large is dealt into
    blocks, and each pair of blocks is one task. There the order by hash is cut into
    fragments with equally many entries; overlaps are counted in each fragment and
    summed for each pair.
@@ -43,6 +44,10 @@ FEW = 4
 BLOCK_SHINGLES = 500_000
 #: Entries (a shingle of one set) of one fragment in which overlaps are counted.
 FRAGMENT_ENTRIES = 100_000
+#: Groups of more shingles are split by the profiles of their sets before shingles are compared.
+LARGE_GROUP = 100_000
+#: Bytes of profiles in one block of such a group.
+BLOCK_PROFILES = 4_000_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -184,9 +189,34 @@ def frequent_shingles(docs: DataFrame, n: int, most: int = FREQUENT) -> np.ndarr
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of 256 ranges of the order, up to 255.
-    Two sets differ in at least as many shingles as their profiles do."""
-    return np.minimum(np.bincount((shingles >> U(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each range of the order, up to 255. Two sets differ
+    in at least as many shingles as their profiles do.
+
+    There are 256 to 8192 ranges, about one for 4 to 8 shingles: in fuller ones
+    the counts of unrelated sets would be too much alike to tell them apart."""
+    bits = min(max(8, (len(shingles) - 1).bit_length() - 3), 13)
+    return np.minimum(np.bincount((shingles >> U(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _in_ranges(profiles: np.ndarray, ranges: int) -> np.ndarray:
+    while profiles.shape[1] > ranges:
+        profiles = np.minimum(profiles[:, ::2].astype(np.uint16) + profiles[:, 1::2], 255).astype(np.uint8)
+    return profiles
+
+
+def may_link(a: np.ndarray, b: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets with the profiles ``a`` and ``b`` (one per row) and together
+    ``size`` shingles can be linked."""
+    ranges = min(a.shape[1], b.shape[1])
+    a, b = _in_ranges(a, ranges), _in_ranges(b, ranges)
+    apart = np.maximum(a, b) - np.minimum(a, b)
+    # A full range counts as 255 or more; its difference is left out.
+    apart[(a == 255) | (b == 255)] = 0
+    return (100 + percent) * apart.sum(axis=1, dtype=np.int64) <= (100 - percent) * size
+
+
+def _rows(profiles: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), np.uint8).reshape(len(profiles), -1)
 
 
 def text_sets(docs: DataFrame, n: int, id_cols: list[str]) -> DataFrame:
@@ -274,6 +304,38 @@ def linked_classes(sets: list[np.ndarray], percent: int, fragment: int = FRAGMEN
     return label
 
 
+def possible_classes(sizes: np.ndarray, profiles: list[bytes], percent: int) -> np.ndarray:
+    """For each set, the first set of its class: classes are what pairs connect
+    that can be linked by their profiles."""
+    label = np.full(len(sizes), -1)
+    ranges = np.array([len(p) for p in profiles])
+    # Sets without a class yet, by the number of ranges.
+    left = {r: (at := np.flatnonzero(ranges == r), _rows([profiles[i] for i in at])) for r in np.unique(ranges)}
+    for root in range(len(sizes)):
+        if label[root] >= 0:
+            continue
+        label[root], members = root, [root]
+        while members:
+            i = members.pop()
+            mine = _rows([profiles[i]])
+            for r, (at, rows) in left.items():
+                near = np.flatnonzero((label[at] < 0) & (100 * np.minimum(sizes[at], sizes[i]) >= percent * np.maximum(sizes[at], sizes[i])))
+                for part in np.split(near, range(1000, len(near), 1000)):
+                    found = at[part[may_link(rows[part], mine, sizes[at[part]] + sizes[i], percent)]]
+                    label[found] = root
+                    members += found.tolist()
+    return label
+
+
+def _compare_profiles(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        first = possible_classes(table.column("n").to_numpy(), table.column("profile").to_pylist(), percent)
+        return pa.table({"a": nodes, "b": nodes[first]})
+
+    return run
+
+
 def _compare(percent: int):
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
@@ -304,7 +366,7 @@ def _with_shingles(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
     return rows.select("node", "component", "text").mapInArrow(run, "node bigint, component bigint, shingles binary")
 
 
-def proposals(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def proposals(keys: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets that connect all sets which may be linked.
 
     Few sets share most fragments. All their pairs are listed, and those whose
@@ -319,16 +381,17 @@ def proposals(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.select("a", (F.col("n") <= FEW).alias("few"), F.explode(F.when(F.col("n") <= FEW, F.col("before")).otherwise(F.slice("before", 1, 1))).alias("b"))
     pairs = pairs.where("a <> b").groupBy("a", "b").agg(F.min("few").alias("few"))
     pairs = saved(pairs, "shared_fragments")
-    profiles = saved(sets.where("`set` is not null").groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("profile").alias("profile")), "profiles")
     tested = pairs.where("few").join(_renamed(profiles, "a"), "a").join(_renamed(profiles, "b"), "b")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 10_000):
+        for batch in portions(batches):
             size = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in ("profile_a", "profile_b"))
-            # A full range counts as 255 or more; its difference is left out.
-            apart = np.where((a == 255) | (b == 255), 0, np.abs(a - b)).sum(axis=1)
-            keep = (100 + percent) * apart <= (100 - percent) * size
+            a, b = batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist()
+            ranges = np.array([(len(x), len(y)) for x, y in zip(a, b)]).reshape(-1, 2)
+            keep = np.zeros(len(size), dtype=bool)
+            for kind in np.unique(ranges, axis=0):
+                at = np.flatnonzero((ranges == kind).all(axis=1))
+                keep[at] = may_link(_rows([a[i] for i in at]), _rows([b[i] for i in at]), size[at], percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     linkable = tested.select("a", "b", "n_a", "n_b", "profile_a", "profile_b").mapInArrow(possible, "a bigint, b bigint")
@@ -339,28 +402,49 @@ def _renamed(profiles: DataFrame, side: str) -> DataFrame:
     return profiles.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("profile").alias(f"profile_{side}"))
 
 
+def in_pairs_of_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` (``component``, ``node`` and others) of each group once for every pair
+    (``i``, ``j``) of its blocks that holds them. Groups not in ``blocks`` have one block."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != own)
+    others = F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0)))
+    return (
+        rows.join(blocks, "component", "left")
+        .withColumn("other", F.explode(others))
+        .withColumn("own", F.coalesce(own, F.lit(0)))
+        .select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), *rows.columns)
+        # Dealt out by group alone, as a join may leave them, all blocks of a group would share a task.
+        .repartition("component", "i", "j")
+    )
+
+
+def split_groups(groups: DataFrame, profiles: DataFrame, percent: int, large: int = LARGE_GROUP, block: int = BLOCK_PROFILES) -> DataFrame:
+    """``groups`` (node, component), those of more than ``large`` shingles split into what pairs
+    connect that can be linked by their profiles. A profile takes a small part of the room of a set."""
+    known = saved(profiles.join(sized(groups), F.col("set") == F.col("node")).select("component", "node", "n", "profile"), "group_profiles")
+    blocks = known.groupBy("component").agg(F.sum("n").alias("n"), F.ceil(F.sum(F.length("profile")) / block).cast("int").alias("blocks"))
+    blocks = saved(blocks.where(F.col("n") > large).select("component", "blocks"), "large_groups")
+    if blocks.isEmpty():
+        return groups
+    blocks = sized(blocks)
+    dealt = in_pairs_of_blocks(known.join(blocks.select("component"), "component"), blocks)
+    split = connected_components(dealt.groupBy("component", "i", "j").applyInArrow(_compare_profiles(percent), "a bigint, b bigint"))
+    return groups.join(blocks, "component", "left_anti").select("node", "component").union(split)
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
     """(node, component) for every set that is linked to another one. ``sets``
     holds ``doc_id``, ``text_id`` and ``set`` of every row of ``docs``."""
     frequent = frequent_shingles(docs, n)
     keys = fragment_keys(docs, n, Cuts(percent / 100), frequent)
-    groups = connected_components(proposals(keys, sets, percent))
+    profiles = saved(sets.where("`set` is not null").groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("profile").alias("profile")), "profiles")
+    groups = split_groups(saved(connected_components(proposals(keys, profiles, percent)), "candidates"), profiles, percent)
 
     chosen = sets.groupBy("set").agg(F.min(F.struct("doc_id", "text_id")).alias("row"), F.max("n_shingles").alias("n_shingles"))
+    groups = saved(groups, "similar_groups")
     chosen = saved(chosen.join(sized(groups), F.col("set") == F.col("node")).drop("set"), "shingle_groups")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks")).where("blocks > 1")
-    blocks = sized(saved(blocks, "group_blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != own)
-    dealt = (
-        _with_shingles(docs, chosen, n)
-        .join(blocks, "component", "left")
-        .withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
-        .withColumn("own", F.coalesce(own, F.lit(0)))
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
-        # Dealt out by group alone, as a join may leave them, all blocks of a group would share a task.
-        .repartition("component", "i", "j")
-    )
+    dealt = in_pairs_of_blocks(_with_shingles(docs, chosen, n), sized(saved(blocks, "group_blocks")))
     return connected_components(dealt.groupBy("component", "i", "j").applyInArrow(_compare(percent), "a bigint, b bigint"))
 
 

@@ -92,6 +92,22 @@ def test_overlaps_summed_over_fragments_equal_whole_ones():
         assert shingle_join.linked_classes(sets, 95, fragment).tolist() == root
 
 
+def test_large_groups_are_split_into_sets_that_can_be_linked(spark):
+    """Long texts that only chance fragments tie together; every fifth has a near copy of another size."""
+    rnd = np.random.default_rng(2)
+    sets = [np.unique(rnd.integers(0, 2**64, 1500 + 90 * i, dtype=np.uint64)) for i in range(40)]
+    sets += [s[rnd.random(len(s)) < 0.9] for s in sets[::5]]
+    rows = [(i, len(s), bytearray(shingle_join.profile(s))) for i, s in enumerate(sets)]
+    profiles = spark.createDataFrame(rows, "set long, n long, profile binary")
+    groups = spark.createDataFrame([(i, 0) for i in range(len(sets))], "node long, component long")
+    for block in (10**6, 9000):
+        split = {}
+        for r in shingle_join.split_groups(groups, profiles, 80, block=block).collect():
+            split.setdefault(r.component, set()).add(r.node)
+        assert sorted(map(sorted, split.values())) == [[5 * i, 40 + i] for i in range(8)]
+    assert shingle_join.split_groups(groups, profiles, 80, large=10**9).count() == len(sets)
+
+
 def test_one_document_of_each_class_stays(spark, docs):
     kept = shingle_join.keep_one_of_each_class(spark, docs, "")
     assert kept.columns == docs.columns
