@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from lakeloader.llm.frames import read_table, saved, sized
 
+#: Rows with their siblings (about 1 KB each) that a join may send to every executor.
+BROADCAST_PROOFS = 50_000
 #: Levels of one block: 256 nodes, 16 KB of hex digests at the bottom.
 HEIGHT = 8
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -56,8 +58,10 @@ def with_proofs(nodes: DataFrame, height: int = HEIGHT) -> DataFrame:
     members = F.array_sort(F.collect_list(F.struct("at", "digest", *others)))
     blocks = nodes.groupBy("tree", F.shiftright("at", height).alias("block")).agg(members.alias("members"))
     # A block that is not alone in its tree has all levels, also if its nodes are few.
-    alone = F.max("block").over(Window.partitionBy("tree")) == 0
-    blocks = blocks.withColumn("steps", F.when(alone, F.expr("if(size(members) = 1, 0, length(bin(size(members) - 1)))")).otherwise(height))
+    # Trees of several blocks are listed apart: no task holds all blocks of a tree.
+    tall = nodes.where(F.col("at") == 1 << height).select(F.col("tree").alias("__tree"), F.lit(True).alias("__tall"))
+    blocks = blocks.join(sized(saved(tall, "tall_trees")), F.col("tree").eqNullSafe(F.col("__tree")), "left").drop("__tree")
+    blocks = blocks.withColumn("steps", F.when(F.col("__tall").isNull(), F.expr("if(size(members) = 1, 0, length(bin(size(members) - 1)))")).otherwise(height))
     blocks = blocks.withColumn("steps", F.slice(F.sequence(F.lit(0), F.lit(height - 1)), F.lit(1), F.col("steps")))
     blocks = blocks.withColumn("levels", F.expr("""
         aggregate(steps, array(array_join(members.digest, '')), (levels, step) -> array_append(levels,
@@ -73,7 +77,7 @@ def with_proofs(nodes: DataFrame, height: int = HEIGHT) -> DataFrame:
         return proven.drop("block")
     above = with_proofs(blocks.select("tree", F.col("block").alias("at"), F.col("root").alias("digest")), height)
     above = above.select(F.col("tree").alias("__tree"), F.col("at").alias("__at"), F.col("root").alias("__root"), F.col("siblings").alias("__above"))
-    joined = proven.join(sized(saved(above, "manifest_tops")), F.col("tree").eqNullSafe(F.col("__tree")) & (F.col("block") == F.col("__at")))
+    joined = proven.join(sized(saved(above, "manifest_tops"), BROADCAST_PROOFS), F.col("tree").eqNullSafe(F.col("__tree")) & (F.col("block") == F.col("__at")))
     return joined.select("tree", F.col("__root").alias("root"), "at", "digest", *others, F.concat("siblings", "__above").alias("siblings"))
 
 
@@ -86,7 +90,7 @@ def manifest(leaves: DataFrame, order: list[str], height: int = HEIGHT) -> DataF
     # One row per tree.
     trees = trees.select(F.lit(0).alias("tree"), (F.row_number().over(Window.orderBy("tree")) - 1).cast("long").alias("at"), "digest", F.col("tree").alias("name"))
     tops = with_proofs(trees, height).select(F.col("name").alias("__tree"), F.col("at").alias("tree_at"), "root", F.col("siblings").alias("high"))
-    return proven.join(sized(saved(tops, "manifest_trees")), F.col("tree").eqNullSafe(F.col("__tree"))).drop("__tree")
+    return proven.join(sized(saved(tops, "manifest_trees"), BROADCAST_PROOFS), F.col("tree").eqNullSafe(F.col("__tree"))).drop("__tree")
 
 
 def folded(digest: str, place: str, siblings: str) -> Column:

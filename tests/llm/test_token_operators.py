@@ -160,6 +160,19 @@ def test_manifest_equals_a_plain_tree(spark, height):
     assert dataset_manifest.manifest(leaves.limit(0), ["doc_id", "digest"], height).count() == 0
 
 
+def test_no_task_holds_all_blocks_of_a_tree(spark, monkeypatch):
+    plans = {}
+
+    def note(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return saved(df, job)
+
+    monkeypatch.setattr(dataset_manifest, "saved", note)
+    nodes = spark.range(50).select(F.lit("en").alias("tree"), F.col("id").alias("at"), F.sha2(F.col("id").cast("string"), 256).alias("digest"))
+    assert dataset_manifest.with_proofs(nodes, 2).select("root").distinct().count() == 1
+    assert "Window" not in plans["manifest_blocks"]
+
+
 def test_a_changed_row_does_not_lead_to_the_root(spark, tmp_path):
     rows = [(i, t, lang, None, n) for i, (t, lang, n) in enumerate([("a", "en", 1), (None, None, None), ("", "en", 0), ("é" * 900, "de", 900)] * 30)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
