@@ -72,7 +72,8 @@ def dedupe_events(events: DataFrame, seen: DataFrame | None = None, order: Seque
     first = F.min_by(F.struct(*[F.col(c) for c in events.columns]), F.struct(*[F.col(c) for c in order]))
     once = events.groupBy(*EVENT_ID).agg(first.alias("_e")).select("_e.*")
     if seen is not None:
-        once = once.join(seen.select(*EVENT_ID), list(EVENT_ID), "left_anti")
+        known = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in EVENT_ID])
+        once = once.join(known, [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in EVENT_ID], "left_anti")
     return once
 
 
@@ -89,26 +90,31 @@ def ship_events(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_ts": ts, "event_time_text": event_time_text(ts), "event_json": F.to_json(doc)})
 
 
-def poll_watermarks(events: DataFrame, polls: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
+def poll_watermarks(events: DataFrame, polls: DataFrame, lateness_ms: int = LATENESS_MS, greatest_ms: int | None = None) -> DataFrame:
     """Per poll, the event-time watermark in force before it: the greatest
     event time of all earlier polls (by polled_at, poll_id) less the allowance.
+    ``greatest_ms`` is that of polls before all these.
 
     The window runs over the per-poll maxima, one row per poll."""
     per_poll = polls.join(
         events.groupBy("poll_id").agg(F.max("timestamp").alias("_mx")), "poll_id", "left"
     )
     w = Window.orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_poll.withColumn("watermark_ms", F.max("_mx").over(w) - F.lit(lateness_ms)).drop("_mx")
-
-
-def emit_within_watermark(events: DataFrame, polls: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Streaming semantics in batch form: one micro-batch per poll; events
-    older than the watermark are dropped, the first remaining occurrence of an
-    id is emitted, later ones are dropped."""
-    wm = poll_watermarks(events, polls, lateness_ms)
+    greatest = F.greatest(F.max("_mx").over(w), F.lit(greatest_ms).cast("bigint"))
+    return per_poll.withColumn("watermark_ms", greatest - F.lit(lateness_ms)).drop("_mx")
+
+
+def emit_within_watermark(
+    events: DataFrame, polls: DataFrame, lateness_ms: int = LATENESS_MS, seen: DataFrame | None = None, greatest_ms: int | None = None
+) -> DataFrame:
+    """Every poll on its own, in order: events older than the watermark are
+    dropped, the first remaining occurrence of an id is emitted, later ones are
+    dropped. ``seen`` and ``greatest_ms`` are the ids emitted by the polls before
+    these and their greatest event time."""
+    wm = poll_watermarks(events, polls, lateness_ms, greatest_ms)
     ev = events.join(wm.select("poll_id", "watermark_ms", F.col("polled_at").alias("_pa")), "poll_id")
     on_time = ev.filter(F.col("watermark_ms").isNull() | (F.col("timestamp") >= F.col("watermark_ms")))
-    return dedupe_events(on_time, order=("_pa", "poll_id", "page_no"))
+    return dedupe_events(on_time, seen, order=("_pa", "poll_id", "page_no"))
 
 
 def ship_new_events(pages: DataFrame, state_dir: str, run_id: str, lateness_ms: int = LATENESS_MS) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from lakeloader.operators.events import dedupe_events, events_since, ship_events
 from lakeloader.plans import cluster_events
+from lakeloader.streaming.events import stream_events
 
 from .conftest import data_dir
 
@@ -119,3 +120,19 @@ def test_each_run_ships_what_no_earlier_run_did(spark):
     rows = cluster_events.event_feed_by_run(spark, d).selectExpr("*", "unix_millis(event_ts) as ms").collect()
     assert len(rows) == len(want)
     assert {(r.cluster_id, r.ms, r.type): (r.poll_id, r.caught_by_reread) for r in rows} == want
+
+
+def test_stream_treats_the_polls_of_a_micro_batch_one_by_one(spark, tmp_path):
+    """Made-up polls: two in the first micro-batch, one in the second. Times are minutes."""
+    def page(poll, *minutes):
+        events = ",".join(f'{{"cluster_id":"c","timestamp":{m * 60000},"type":"T"}}' for m in minutes)
+        return poll, poll, 0, 200, f'{{"events":[{events}]}}'
+
+    schema = "poll_id long, polled_at long, page_no int, status_code int, body string"
+    batches = [[page(1, 100, 95), page(2, 100, 89, 91)], [page(3, 91, 95, 92, 120, 100)]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
+        pages = spark.readStream.schema(schema).parquet(f"{tmp_path}/pages")
+        stream_events(pages, f"{tmp_path}/events", checkpoint=f"{tmp_path}/checkpoint").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/events").selectExpr("unix_millis(event_ts) div 60000 as minute", "first_poll_id").collect()
+    assert sorted(map(tuple, found)) == [(91, 2), (92, 3), (95, 1), (100, 1), (120, 3)]
