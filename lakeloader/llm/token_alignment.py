@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -68,19 +69,32 @@ class Aligned:
         held = np.unique(text * max(len(pairs), 1) + number[spread(self.first, self.n_pairs, self.stretch)])
         return pairs, np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
 
-    def groups(self) -> list[str]:
+    def groups(self) -> pa.Array:
         """The groups of each text, as ``a1,a2|b1;a3|b2,b3``."""
-        a, b, in_a, in_b, of = (v.tolist() for v in self.tokens)
-        a, b = list(map(str, a)), list(map(str, b))
-        stretches: list[list[str]] = [[] for _ in range(len(self.n_pairs))]
-        i = j = 0
-        for s, k, m in zip(of, in_a, in_b):
-            stretches[s].append(f"{a[i]}|{b[j]}" if k == m == 1 else f"{','.join(a[i : i + k])}|{','.join(b[j : j + m])}")
-            i, j = i + k, j + m
-        parts = list(map(";".join, stretches))
-        ends = np.cumsum(np.bincount(self.text, minlength=self.n_texts)).tolist()
-        found = [parts[s] for s in self.stretch.tolist()]
-        return [";".join(found[start:end]) for start, end in zip([0, *ends], ends)]
+        a, b, in_a, in_b, of = self.tokens
+        # Every id is written with the mark that follows it: one in its group, or the end of a side, group or stretch.
+        last_a, last_b = np.cumsum(in_a), np.cumsum(in_b)
+        ids, marks = np.empty((2, len(a) + len(b)), np.int64)
+        at_a = np.arange(len(a)) + np.repeat(last_b - in_b, in_a)
+        at_b = np.arange(len(b)) + np.repeat(last_a, in_b)
+        ids[at_a], ids[at_b], marks[:] = a, b, 0
+        marks[at_a[last_a - 1]] = 1
+        marks[at_b[last_b - 1]] = np.where(np.diff(of, append=-1) == 0, 2, 3)
+        used, written = np.unique(4 * ids + marks, return_inverse=True)
+        names = pa.array([f"{u >> 2}{MARKS[u & 3]}" for u in used.tolist()], pa.large_string())
+        sizes = np.bincount(of, weights=in_a + in_b, minlength=len(self.n_pairs))
+        stretches = _joined(names.take(pa.array(written)), sizes, "")
+        texts = _joined(stretches.take(pa.array(self.stretch)), np.bincount(self.text, minlength=self.n_texts), ";")
+        return texts.cast(pa.string())
+
+
+MARKS = (",", "|", ";", "")
+
+
+def _joined(parts: pa.Array, sizes: np.ndarray, mark: str) -> pa.Array:
+    """Consecutive parts joined to one text for each of ``sizes``."""
+    cuts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(cuts), parts), pa.scalar(mark, pa.large_string()))
 
 
 class Aligner:

@@ -181,3 +181,10 @@ def test_a_changed_row_does_not_lead_to_the_root(spark, tmp_path):
         assert r.leaf == digest(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in (r.doc_id, source, lang, n, text)))
         changed = n is not None and spark.range(1).select(F.crc32(F.lit(str(r.doc_id)).cast("binary")) % 7 == 0).head()[0]
         assert r.verified == (r.folded_root == r.root) == (not changed)
+
+
+def test_groups_are_written_as_one_arrow_column():
+    aligner = token_alignment.Aligner(read_tokenizer(), token_alignment.read_piece_model())
+    assert aligner.align(["", None]).groups().to_pylist() == ["", ""]
+    whole, twice = aligner.align(["word", "word word"]).groups().to_pylist()
+    assert whole and twice == f"{whole};{whole}"
